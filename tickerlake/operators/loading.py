@@ -177,9 +177,16 @@ def claim_articles(candidates: DataFrame, cap: int | None) -> DataFrame:
     return claim_items(unique, ["ticker"], ["ticker_ord"], ["page", "pos"], cap)
 
 
-def link_sentiments(claimed: DataFrame, stocks: DataFrame, max_news_id: int, max_sentiment_id: int) -> DataFrame:
-    """Paired news and sentiments rows for claimed articles; both ids follow (ticker_ord, rank)."""
-    with_ids = assign_ids(claimed, ["ticker_ord", "rank"], 0, "_seq")
+def link_sentiments(
+    claimed: DataFrame,
+    stocks: DataFrame,
+    max_news_id: int,
+    max_sentiment_id: int,
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Paired news and sentiments rows for claimed articles; both ids follow ``order``
+    (default: watchlist position, then claim rank). Rows are never paired by url."""
+    with_ids = assign_ids(claimed, order or ["ticker_ord", "rank"], 0, "_seq")
     return with_ids.join(stocks.select("ticker", "stock_id"), "ticker", "left").select(
         (F.lit(max_news_id).cast("bigint") + F.col("_seq")).alias("news_id"),
         (F.lit(max_sentiment_id).cast("bigint") + F.col("_seq")).alias("sentiment_id"),

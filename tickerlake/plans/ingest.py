@@ -78,12 +78,17 @@ class LoadingRun:
         """Watched ticker texts with their lowest ticker_ord."""
         return loading.load_order(self.inputs.watchlist).checkpoint()
 
+    @cached_property
+    def max_ids(self) -> dict[str, int]:
+        """Largest stored key of every table before this batch (one job)."""
+        return self.wh.max_ids()
+
     def _batch(self, feed: DataFrame) -> DataFrame:
         return loading.batch_responses(feed, self.inputs.watchlist)
 
     @cached_property
     def new_stocks(self) -> DataFrame:
-        return loading.new_tickers(self.inputs.watchlist, self.wh.table("stocks"), self.wh.max_id("stocks"))
+        return loading.new_tickers(self.inputs.watchlist, self.wh.table("stocks"), self.max_ids["stocks"])
 
     @cached_property
     def stocks(self) -> DataFrame:
@@ -116,6 +121,7 @@ class LoadingRun:
             bars.withColumn("in_window", F.col("day").between(low, high))
             .join(stored, ["stock_id", "day"], "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+            .checkpoint()
         )
 
     def price_candidates(self) -> DataFrame:
@@ -131,21 +137,21 @@ class LoadingRun:
 
     @cached_property
     def price_rows(self) -> DataFrame:
-        return self.price_rows_from(self.price_candidates(), self.wh.max_id("stock_prices"))
+        return self.price_rows_from(self.price_candidates(), self.max_ids["stock_prices"])
 
     # ----- dividends and insider trades --------------------------------------------------------
     @cached_property
     def dividend_records(self) -> DataFrame:
-        return self._with_order(validation.dividend_records(self._batch(self.inputs.dividend_feed)))
+        return self._with_order(validation.dividend_records(self._batch(self.inputs.dividend_feed))).checkpoint()
 
     @cached_property
     def insider_records(self) -> DataFrame:
-        return self._with_order(validation.insider_records(self._batch(self.inputs.insider_feed)))
+        return self._with_order(validation.insider_records(self._batch(self.inputs.insider_feed))).checkpoint()
 
     def _capped_records(self, records: DataFrame, table: str, key: str) -> DataFrame:
         valid = records.where(F.col("reason").isNull())
         capped = loading.first_n(valid, ["symbol"], ["page", "pos"], self.max_rows)
-        with_ids = assign_ids(capped, ["ticker_ord", "page", "pos"], self.wh.max_id(table), key)
+        with_ids = assign_ids(capped, ["ticker_ord", "page", "pos"], self.max_ids[table], key)
         return with_ids.join(self._ticker_ids(), "symbol").withColumnRenamed("symbol", "ticker")
 
     @cached_property
@@ -166,16 +172,22 @@ class LoadingRun:
 
     # ----- news --------------------------------------------------------------------------------
     @cached_property
-    def news_articles(self) -> DataFrame:
-        """Articles of the read pages of each watched symbol's latest English fetch, classified."""
+    def news_pages(self) -> DataFrame:
+        """Pages of each watched symbol's latest English fetch, with read and stop flags."""
         english = self.inputs.news_feed.where(F.col("language") == "en")
-        articles = validation.scored_articles(feeds.news_articles(self._batch(english)))
+        return feeds.news_pages(self._batch(english)).checkpoint()
+
+    @cached_property
+    def news_articles(self) -> DataFrame:
+        """Articles of the read pages, scored and flagged ``known`` when their url is stored."""
+        articles = validation.scored_articles(feeds.page_articles(self.news_pages))
         stored = self.wh.table("news").select("url").where(F.col("url").isNotNull()).distinct()
         return (
             self._with_order(articles)
             .withColumnRenamed("symbol", "ticker")
             .join(stored.withColumn("known", F.lit(True)), "url", "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+            .checkpoint()
         )
 
     @cached_property
@@ -186,7 +198,7 @@ class LoadingRun:
     @cached_property
     def news_rows(self) -> DataFrame:
         rows = loading.link_sentiments(
-            self.news_claims, self.stocks, self.wh.max_id("news"), self.wh.max_id("sentiments")
+            self.news_claims, self.stocks, self.max_ids["news"], self.max_ids["sentiments"]
         )
         return rows.checkpoint()
 
@@ -200,9 +212,7 @@ class LoadingRun:
             .select(F.lit(name).alias("feed"), "symbol", "fetched_at", "page", "status", F.col("failure").alias("reason"))
             for name, df in (("dividends", self.inputs.dividend_feed), ("insider", self.inputs.insider_feed))
         ]
-        english = self.inputs.news_feed.where(F.col("language") == "en")
-        pages = feeds.news_pages(self._batch(english))
-        news = pages.where(F.col("stop") & F.col("failure").isNotNull()).select(
+        news = self.news_pages.where(F.col("stop") & F.col("failure").isNotNull()).select(
             F.lit("news").alias("feed"), "symbol", "fetched_at", "page", "status", F.col("failure").alias("reason")
         )
         return reduce(DataFrame.unionByName, record_feeds + [news])

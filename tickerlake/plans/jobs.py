@@ -22,6 +22,7 @@ from tickerlake.session import apply_job_conf, scratch_folder
 from tickerlake.sources import feeds
 from tickerlake.sources.landed import read_landed, read_stored_snapshot
 from tickerlake.sources.warehouse import Warehouse
+from tickerlake.streaming import loaders
 
 DEFAULT_GENERATED_AT = dt.datetime(2024, 12, 31, 18, 0, 0)
 
@@ -378,3 +379,63 @@ def trend_chart_data(spark: SparkSession, folder: str) -> DataFrame:
 def report_and_charts(spark: SparkSession, folder: str, generated_at: dt.datetime = DEFAULT_GENERATED_AT) -> DataFrame:
     out = _outputs(spark)
     return report.report_and_charts(spark, _tables(spark, folder), out, generated_at)
+
+
+# ----- streams ---------------------------------------------------------------------------------------
+def _stream(spark: SparkSession, folder: str, feed: str, loader: loaders.EpochLoader, schema: str) -> DataFrame:
+    loader.wh.create_tables()
+    source = loaders.stream_source(spark, folder, feed)
+    loaders.run_until_caught_up(source, loader.handle, scratch_folder(spark, f"stream-{feed}"))
+    rows = loader.appended()
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
+def stream_ingest_prices(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
+    loader = loaders.PriceStreamLoader(_warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows)
+    return _stream(spark, folder, "price_feed", loader, loaders.PRICE_OUT)
+
+
+def stream_ingest_dividends(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
+    loader = loaders.RecordStreamLoader(
+        _warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows, "dividends"
+    )
+    schema = "dividend_id bigint, stock_id bigint, ticker string, fetched_at timestamp, pos int, date int, dividend bigint"
+    return _stream(spark, folder, "dividend_feed", loader, schema)
+
+
+def stream_ingest_insider(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
+    loader = loaders.RecordStreamLoader(
+        _warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows, "insider"
+    )
+    schema = ("transaction_id bigint, stock_id bigint, ticker string, fetched_at timestamp, pos int, "
+              "filing_date int, transaction_date int, transaction_price bigint, share bigint, change bigint")
+    return _stream(spark, folder, "insider_feed", loader, schema)
+
+
+def stream_ingest_news(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
+    loader = loaders.NewsStreamLoader(_warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows)
+    schema = ("news_id bigint, sentiment_id bigint, ticker string, fetched_at timestamp, page int, pos int, "
+              "url string, title string, sentiment double")
+    return _stream(spark, folder, "news_feed", loader, schema)
+
+
+def stream_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder)
+    loader = loaders.RejectStreamLoader(wh, _landed(spark, folder, "watchlist"))
+    tagged = [
+        loaders.stream_source(spark, folder, table).withColumn("feed", F.lit(name))
+        for name, (table, _) in schemas.JSON_FEEDS.items()
+    ]
+    source = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+    loaders.run_until_caught_up(source, loader.handle, scratch_folder(spark, "stream-rejects"))
+    rows = loaders.rejects_of(wh)
+    if rows is None:
+        return spark.createDataFrame([], "feed string, symbol string, fetched_at timestamp, page int, pos int, "
+                                         "reason string, record string")
+    return rows
+
+
+def stream_close_stats(spark: SparkSession, folder: str) -> DataFrame:
+    out = _outputs(spark)
+    stream = loaders.stream_source(spark, folder, "stock_prices")
+    return loaders.stream_close_stats(_stored(spark, folder, "stocks"), stream, out, scratch_folder(spark, "stream-close"))

@@ -178,8 +178,12 @@ def article_fields(art: Column) -> list[Column]:
 
 def news_articles(news_feed: DataFrame) -> DataFrame:
     """Articles of the read pages with defaults applied, keeping the parsed entities and the raw map."""
-    pages = news_pages(news_feed).where("read")
-    exploded = pages.select(
+    return page_articles(news_pages(news_feed))
+
+
+def page_articles(pages: DataFrame) -> DataFrame:
+    """Articles of the pages flagged ``read``."""
+    exploded = pages.where("read").select(
         "symbol", "fetched_at", "page", F.posexplode("articles").alias("pos", "art")
     )
     return exploded.select("symbol", "fetched_at", "page", "pos", *article_fields(F.col("art")), "art")

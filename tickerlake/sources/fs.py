@@ -24,3 +24,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

@@ -59,7 +59,7 @@ class Warehouse:
         return sorted({r.batch_id for r in self.commits()})
 
     def rows_added(self, batch_id: int) -> dict[str, int]:
-        return {r.table_name: r.rows_added for r in self.commits() if r.batch_id == batch_id}
+        return {r.table_name: r.rows_added for r in self.commits() if r.batch_id == batch_id and r.path}
 
     # ----- reading -------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -77,7 +77,7 @@ class Warehouse:
             base = read_stored_snapshot(self.spark, self.snapshot, name)
             if base is not None:
                 parts.append(base)
-        paths = [r.path for r in self.commits() if r.table_name == name]
+        paths = [r.path for r in self.commits() if r.table_name == name and r.path]
         if paths:
             parts.append(self.spark.read.schema(schema).parquet(*paths))
         if not parts:
@@ -164,8 +164,16 @@ class Warehouse:
 
     def commit(self, batch_id: int, paths: dict[str, str]) -> dict[str, int]:
         """Make a batch's staged outputs visible together; returns rows added per table."""
-        counts = {name: self.spark.read.parquet(path).count() for name, path in paths.items()}
+        tagged = [
+            self.spark.read.schema(schemas.STORED[name]).parquet(path).select(F.lit(name).alias("table_name"))
+            for name, path in paths.items()
+        ]
+        counts = {name: 0 for name in paths}
+        if tagged:
+            for row in reduce(DataFrame.unionByName, tagged).groupBy("table_name").count().collect():
+                counts[row.table_name] = row["count"]
         rows = [(batch_id, name, path, counts[name]) for name, path in paths.items()]
+        rows.append((batch_id, "_batch", "", 0))  # marks the batch even when it wrote no table
         (
             self.spark.createDataFrame(rows, COMMIT_SCHEMA)
             .coalesce(1)
@@ -174,7 +182,16 @@ class Warehouse:
         self._commits = None
         return counts
 
+    def max_ids(self) -> dict[str, int]:
+        """Every stored table's largest key (0 when empty), from one aggregate job."""
+        parts = [
+            self.table(name).agg(F.max(key).alias("max_id")).select(F.lit(name).alias("table_name"), "max_id")
+            for name, key in schemas.KEY_COLUMN.items()
+        ]
+        rows = reduce(DataFrame.unionByName, parts).collect()
+        return {r.table_name: int(r.max_id or 0) for r in rows}
+
     def max_id(self, name: str) -> int:
-        """The table's largest key, 0 when empty (one aggregate; Parquet statistics keep it cheap)."""
+        """The table's largest key, 0 when empty."""
         key = schemas.KEY_COLUMN[name]
         return int(self.table(name).agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
