@@ -118,7 +118,8 @@ def price_runs(folder, responses_in_order, window_of, cap):
         if cap is not None:
             fresh = fresh[:cap]
         for b in fresh:
-            out.append((symbol, fetched_at, bar_day(b["ts"]), None if b["close"] is None or math.isnan(b["close"]) else b["close"]))
+            close = None if b["close"] is None or math.isnan(b["close"]) else b["close"]
+            out.append((symbol, fetched_at, bar_day(b["ts"]), close))
         stored[key].update(bar_day(b["ts"]) for b in fresh)
     return out
 
@@ -238,15 +239,16 @@ def fetch_articles(pages):
 
 def news_fetches(folder, latest_only):
     order = watch_order(folder)
-    pages = [p for p in json_responses(folder, "news_feed") if p["language"] == "en" and p["symbol"] in order]
-    fetches = defaultdict(list)
-    for p in pages:
-        fetches[(p["symbol"], utc(p["fetched_at"]))].append(p)
+    pages = [p for p in json_responses(folder, "news_feed") if p["symbol"] in order]
     if latest_only:
         latest = {}
-        for symbol, fetched_at in fetches:
-            latest[symbol] = max(latest.get(symbol, fetched_at), fetched_at)
-        fetches = {k: v for k, v in fetches.items() if latest[k[0]] == k[1]}
+        for p in pages:
+            latest[p["symbol"]] = max(latest.get(p["symbol"], utc(p["fetched_at"])), utc(p["fetched_at"]))
+        pages = [p for p in pages if latest[p["symbol"]] == utc(p["fetched_at"])]
+    fetches = defaultdict(list)
+    for p in pages:
+        if p["language"] == "en":
+            fetches[(p["symbol"], utc(p["fetched_at"]))].append(p)
     return fetches, order
 
 

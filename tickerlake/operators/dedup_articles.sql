@@ -1,7 +1,7 @@
--- Batch articles (watched symbols, latest English fetch) keeping each url's first occurrence.
+-- Batch articles (English pages of each watched symbol's latest fetch) keeping each url's first occurrence.
 WITH latest AS (
     SELECT symbol, max(fetched_at) AS fetched_at FROM news_feed
-    WHERE language = 'en' AND symbol IN (SELECT ticker FROM watchlist) GROUP BY symbol
+    WHERE symbol IN (SELECT ticker FROM watchlist) GROUP BY symbol
 ),
 resp AS (SELECT DISTINCT f.* FROM news_feed f JOIN latest l USING (symbol, fetched_at) WHERE f.language = 'en'),
 pages AS (

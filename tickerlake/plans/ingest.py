@@ -173,9 +173,9 @@ class LoadingRun:
     # ----- news --------------------------------------------------------------------------------
     @cached_property
     def news_pages(self) -> DataFrame:
-        """Pages of each watched symbol's latest English fetch, with read and stop flags."""
-        english = self.inputs.news_feed.where(F.col("language") == "en")
-        return feeds.news_pages(self._batch(english)).checkpoint()
+        """English pages of each watched symbol's latest fetch, with read and stop flags."""
+        latest = self._batch(self.inputs.news_feed)
+        return feeds.news_pages(latest.where(F.col("language") == "en")).checkpoint()
 
     @cached_property
     def news_articles(self) -> DataFrame:
