@@ -24,6 +24,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -361,45 +362,65 @@ def ingest_all(
     return LoadingRun(warehouse, inputs, max_rows, as_of).run()
 
 
+BACKFILL_COLUMNS = ["stock_id", "symbol", "ts", "fetched_at", "day", "open", "close", "high", "low", "ticker_ord"]
+_BACKFILL_SCHEMA = ("stock_id bigint, symbol string, ts timestamp_ntz, fetched_at timestamp, day int, open double, "
+                    "close double, high double, low double, ticker_ord bigint, run int")
+
+
+def replay_backfill(max_rows: int):
+    """Pandas step for one stock: repeat capped runs over its new bars until one takes nothing.
+
+    Run k takes the first ``max_rows`` bars (by time) whose day no earlier run stored; a
+    bar whose day an earlier run stored is skipped, as the loader skips stored days.
+    """
+
+    def run(bars: pd.DataFrame) -> pd.DataFrame:
+        remaining = bars.sort_values(["ts", "fetched_at"], kind="stable")
+        taken, number = [], 0
+        while len(remaining):
+            number += 1
+            batch = remaining.head(max_rows)
+            taken.append(batch.assign(run=number))
+            stored = set(batch["day"].tolist())
+            remaining = remaining.iloc[len(batch):]
+            remaining = remaining[~remaining["day"].isin(stored)]
+        if not taken:
+            return pd.DataFrame(columns=BACKFILL_COLUMNS + ["run"])
+        return pd.concat(taken, ignore_index=True)[BACKFILL_COLUMNS + ["run"]]
+
+    return run
+
+
 def backfill_prices(
     warehouse: Warehouse,
     inputs: LandedInputs,
     max_rows: int = DEFAULT_MAX_ROWS,
     as_of: dt.date = loading.DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Repeat capped price loads until a run adds nothing; each run is its own committed batch.
+    """Repeat capped price loads until a run adds nothing; each run is appended as its own batch.
 
-    The landed side (latest responses, lookback, ids of tickers) is computed and
-    checkpointed once; every run re-checks it against stock_prices as committed
-    by the runs before it.
+    Runs interact only through the days stored for the same stock, so every stock's
+    runs are replayed in one grouped step over its new bars (bounded by the lookback
+    window), in parallel across stocks. Keys follow (run, watchlist position, bar
+    time), so they grow with the run. Each run's rows are then appended and
+    committed in run order, and a final empty run closes the backfill.
     """
     if max_rows is None or max_rows < 1:
         raise ValueError("backfill needs max_rows of at least 1")
     first = LoadingRun(warehouse, inputs, max_rows, as_of)
     first.stage_table("stocks")
-    low, high = loading.lookback_bounds(as_of)
-    landed = first.price_bars.where("in_window").drop("known").checkpoint()
-    first_batch = True
-    run_number = 0
-    added = []
-    while True:
-        run = first if first_batch else LoadingRun(warehouse, inputs, max_rows, as_of)
-        first_batch = False
-        run_number += 1
-        stored = loading.stored_days(warehouse.table("stock_prices").where(F.col("date").between(low, high)))
-        remaining = landed.join(stored, ["stock_id", "day"], "left_anti")
-        rows = run.price_rows_from(remaining, warehouse.max_id("stock_prices"))
-        path = run.stage("stock_prices", lambda: rows)
-        counts = warehouse.commit(run.batch_id, dict(run.paths))
-        if counts["stock_prices"] == 0:
-            break
-        added.append(warehouse.spark.read.parquet(path).withColumn("run", F.lit(run_number)))
-    schema_cols = ["run", "price_id", "stock_id", "date", "open", "close", "high", "low"]
-    if not added:
-        return warehouse.spark.createDataFrame(
-            [], "run int, price_id bigint, stock_id bigint, ticker string, date int, open double, close double, high double, low double"
-        )
-    rows = reduce(DataFrame.unionByName, added).select(*schema_cols)
-    return rows.join(warehouse.table("stocks"), "stock_id").select(
-        "run", "price_id", "stock_id", "ticker", "date", "open", "close", "high", "low"
-    )
+    new_bars = first.price_candidates().select(*BACKFILL_COLUMNS)
+    runs = new_bars.groupBy("stock_id").applyInPandas(replay_backfill(max_rows), _BACKFILL_SCHEMA)
+    rows = assign_ids(runs, ["run", "ticker_ord", "ts", "fetched_at"], first.max_ids["stock_prices"], "price_id")
+    rows = rows.select(
+        "run", "price_id", "stock_id", F.col("symbol").alias("ticker"), F.col("day").alias("date"),
+        "open", "close", "high", "low",
+    ).checkpoint()
+    sizes = {r.run: r["count"] for r in rows.groupBy("run").count().collect()}
+    for number in range(1, max(sizes, default=0) + 2):
+        batch_id = first.batch_id if number == 1 else warehouse.next_batch_id()
+        paths = dict(first.paths) if number == 1 else {}
+        this_run = rows.where(F.col("run") == number)
+        paths["stock_prices"] = warehouse.stage(batch_id, "stock_prices", lambda: this_run)
+        warehouse.commit(batch_id, paths, known={"stock_prices": sizes.get(number, 0)})
+    return rows

@@ -4,10 +4,10 @@ Layout under ``root``::
 
     <table>/created/            empty Parquet file carrying the schema (create_tables)
     <table>/b<batch>-a<try>/    rows a batch appended (one folder per write attempt)
-    _commits/b<batch>/          one row per table the batch wrote: path and row count
+    _commits/b<batch>.json      one record per table the batch wrote: path and row count
 
-A batch's folders become visible to readers only when its commit rows are
-written, so the outputs of one batch (for example news and their sentiments)
+A batch's folders become visible to readers only when its commit file is
+published (written under a temporary name, then renamed into place), so the outputs of one batch (for example news and their sentiments)
 appear together or not at all. A batch that was staged but never committed is
 found again by ``pending_batch`` and finished by the next run; its complete
 outputs are kept and only missing ones are written, in a new attempt folder,
@@ -17,16 +17,17 @@ supplied as a read-only snapshot folder holding ``<table>.parquet``.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.sources import fs
 from tickerlake.sources.landed import read_stored_snapshot
 
-COMMIT_SCHEMA = "batch_id bigint, table_name string, path string, rows_added bigint"
+COMMIT_FIELDS = ["batch_id", "table_name", "path", "rows_added"]
 
 
 class Warehouse:
@@ -43,15 +44,11 @@ class Warehouse:
     def commits(self) -> list:
         """Committed (batch_id, table_name, path, rows_added) rows; a small metadata list."""
         if self._commits is None:
-            folders = [
-                f"{self._commit_dir()}/{name}"
-                for name in fs.list_names(self.spark, self._commit_dir())
-                if fs.exists(self.spark, f"{self._commit_dir()}/{name}/_SUCCESS")
-            ]
-            if folders:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(*folders).collect()
-            else:
-                rows = []
+            rows = []
+            for name in fs.list_names(self.spark, self._commit_dir()):
+                if name.endswith(".json"):
+                    text = fs.read_text(self.spark, f"{self._commit_dir()}/{name}")
+                    rows += [Row(**r) for r in json.loads(text)]
             self._commits = sorted(rows, key=lambda r: (r.batch_id, r.table_name))
         return self._commits
 
@@ -162,24 +159,27 @@ class Warehouse:
         open_batches = sorted(staged - committed)
         return open_batches[0] if open_batches else None
 
-    def commit(self, batch_id: int, paths: dict[str, str]) -> dict[str, int]:
-        """Make a batch's staged outputs visible together; returns rows added per table."""
+    def commit(self, batch_id: int, paths: dict[str, str], known: dict[str, int] | None = None) -> dict[str, int]:
+        """Make a batch's staged outputs visible together; returns rows added per table.
+
+        Row counts not given in ``known`` are read from the staged files in one job.
+        """
+        known = known or {}
         tagged = [
             self.spark.read.schema(schemas.STORED[name]).parquet(path).select(F.lit(name).alias("table_name"))
             for name, path in paths.items()
+            if name not in known
         ]
-        counts = {name: 0 for name in paths}
+        counts = {name: known.get(name, 0) for name in paths}
         if tagged:
             for row in reduce(DataFrame.unionByName, tagged).groupBy("table_name").count().collect():
                 counts[row.table_name] = row["count"]
         rows = [(batch_id, name, path, counts[name]) for name, path in paths.items()]
         rows.append((batch_id, "_batch", "", 0))  # marks the batch even when it wrote no table
-        (
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.parquet(f"{self._commit_dir()}/b{batch_id:09d}")
-        )
-        self._commits = None
+        records = [dict(zip(COMMIT_FIELDS, r)) for r in rows]
+        fs.write_text_atomically(self.spark, f"{self._commit_dir()}/b{batch_id:09d}.json", json.dumps(records))
+        if self._commits is not None:
+            self._commits = sorted(self._commits + [Row(**r) for r in records], key=lambda r: (r.batch_id, r.table_name))
         return counts
 
     def max_ids(self) -> dict[str, int]:
