@@ -10,7 +10,7 @@ import datetime as dt
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -283,3 +283,102 @@ def stream_news(folder, cap=6):
     fetches, order = news_fetches(folder, latest_only=False)
     ordered = sorted(fetches.items(), key=lambda kv: (kv[0][1], order[kv[0][0]]))
     return claim_runs(folder, ordered, cap)
+
+
+# ----- load counts ----------------------------------------------------------------------------------
+def failed(response):
+    return response["status"] >= 400 or parsed(response["body"]) is None
+
+
+def load_counts(folder, cap=6, as_of=dt.date(2024, 12, 31)):
+    """Per (ticker, feed, outcome) counts of one loading run, nonzero only."""
+    counts = Counter()
+    low, high = lookback(as_of)
+    stock_ids = {r["ticker"]: r["stock_id"] for r in rows(folder, "stocks")}
+    stored = defaultdict(set)
+    for r in rows(folder, "stock_prices"):
+        stored[r["stock_id"]].add(r["date"])
+    responses = grouped_bars(folder)
+    latest = {}
+    for symbol, fetched_at in responses:
+        latest[symbol] = max(latest.get(symbol, fetched_at), fetched_at)
+    for (symbol, fetched_at), bars in responses.items():
+        if latest[symbol] != fetched_at:
+            continue
+        known_days = stored.get(stock_ids.get(symbol, ("new", symbol)), set())
+        candidates = 0
+        for b in bars:
+            day = bar_day(b["ts"])
+            if not low <= day <= high:
+                counts[(symbol, "prices", "skipped")] += 1
+            elif day in known_days:
+                counts[(symbol, "prices", "known")] += 1
+            else:
+                candidates += 1
+        loaded = candidates if cap is None else min(cap, candidates)
+        counts[(symbol, "prices", "loaded")] += loaded
+        counts[(symbol, "prices", "over_cap")] += candidates - loaded
+
+    order = watch_order(folder)
+    for feed, table, key, judge in (("dividends", "dividend_feed", "historical", dividend_outcome),
+                                    ("insider", "insider_feed", "data", insider_outcome)):
+        mine = [r for r in json_responses(folder, table) if r["symbol"] in order]
+        last = {}
+        for r in mine:
+            last[r["symbol"]] = max(last.get(r["symbol"], utc(r["fetched_at"])), utc(r["fetched_at"]))
+        for r in mine:
+            if utc(r["fetched_at"]) != last[r["symbol"]]:
+                continue
+            if failed(r):
+                counts[(r["symbol"], feed, "failed_payload")] += 1
+                continue
+            doc = parsed(r["body"])
+            records = doc.get(key) if isinstance(doc, dict) else None
+            valid = 0
+            for rec in records if isinstance(records, list) else []:
+                missing = (not rec.get("date") or rec.get("dividend") is None) if feed == "dividends" else \
+                    (not rec.get("filingDate") or not rec.get("transactionDate"))
+                if missing:
+                    counts[(r["symbol"], feed, "skipped")] += 1
+                elif judge(rec) is None:
+                    counts[(r["symbol"], feed, "rejected")] += 1
+                else:
+                    valid += 1
+            loaded = valid if cap is None else min(cap, valid)
+            counts[(r["symbol"], feed, "loaded")] += loaded
+            counts[(r["symbol"], feed, "over_cap")] += valid - loaded
+
+    fetches, _ = news_fetches(folder, latest_only=True)
+    stored_urls = {r["url"] for r in rows(folder, "news") if r["url"] is not None}
+    claims = ingest_news(folder, cap)
+    claimed = {(c[0], c[2], c[3]) for c in claims}
+    claimer = {c[4]: order[c[0]] for c in claims if c[4] is not None}
+    for (symbol, _), pages in fetches.items():
+        by_page = {p["page"]: p for p in pages}
+        page = 1
+        while page in by_page:
+            p = by_page[page]
+            doc = parsed(p["body"]) if p["status"] < 400 else None
+            data = doc.get("data") if isinstance(doc, dict) else None
+            if not isinstance(data, list) or not data:
+                if failed(p):
+                    counts[(symbol, "news", "failed_payload")] += 1
+                break
+            page += 1
+        seen = set()
+        for page_no, pos, art in fetch_articles(pages):
+            url = art.get("url", "No URL")
+            if url is not None and url in stored_urls:
+                outcome = "known"
+            elif article_score(art) is None:
+                outcome = "rejected"
+            elif (symbol, page_no, pos) in claimed:
+                outcome = "loaded"
+            elif url is not None and (url in seen or claimer.get(url, 10**18) < order[symbol]):
+                outcome = "taken"
+            else:
+                outcome = "over_cap"
+            if outcome not in ("known", "rejected") and url is not None:
+                seen.add(url)
+            counts[(symbol, "news", outcome)] += 1
+    return +counts

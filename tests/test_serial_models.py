@@ -112,3 +112,10 @@ def test_backfill_union_equals_uncapped_load(spark):
     assert max(per_run.values()) <= 6
     by_run = sorted(runs, key=lambda r: r.run)
     assert all(a.price_id < b.price_id for a, b in zip(by_run, by_run[1:]) if a.run < b.run)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_load_counts(spark, name):
+    folder = folder_path(name)
+    got = Counter({(r.ticker, r.feed, r.outcome): r.n for r in jobs.ingest_counts(spark, folder).collect()})
+    assert got == m.load_counts(folder)
