@@ -66,7 +66,7 @@ def avg_sentiment(stocks: DataFrame, sentiments: DataFrame) -> DataFrame:
     )
 
 
-def _extreme_parts(stock_prices: DataFrame, keys: list[str]) -> list:
+def _extreme_parts() -> list:
     """Aggregates giving the lowest close with its earliest date and the highest close with its
     earliest date, as (close, date) structs; they combine partially, so hot tickers split."""
     date_for_min = F.coalesce(F.col("date"), F.lit(_LAST_DAY))
@@ -89,7 +89,7 @@ def _extreme_columns() -> list:
 
 def close_extremes(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Lowest and highest close per ticker, each with the earliest date it occurred."""
-    per_stock = stock_prices.groupBy("stock_id").agg(*_extreme_parts(stock_prices, ["stock_id"]))
+    per_stock = stock_prices.groupBy("stock_id").agg(*_extreme_parts())
     per_ticker = with_ticker(per_stock, stocks).groupBy("ticker").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
@@ -125,19 +125,12 @@ def select_tickers(watchlist: DataFrame, stocks: DataFrame, stock_prices: DataFr
     )
 
 
-def moving_average(stocks: DataFrame, stock_prices: DataFrame, window: int = 7) -> DataFrame:
-    """Trailing mean of ``window`` bars per ticker, in (date, price_id) order.
+def bar_positions(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
+    """Stored bars with their ticker and 0-based ``position`` in (date, price_id) order.
 
-    Null for a ticker's first ``window - 1`` bars and whenever a close in the
-    frame is null. A plain window partitioned by ticker would put a hot ticker in
-    one task, so the frame is built without one:
-
-    1. each bar gets its 0-based position in its ticker's order: the running bar
-       count of earlier days (a window over one row per ticker-day) plus its rank
-       within its day;
-    2. each bar is sent to the frames of itself and the next ``window - 1``
-       positions, and frames are summed by (ticker, position), which spreads
-       evenly over the cluster and combines map-side.
+    The position is the running bar count of earlier days (a window over one row
+    per ticker-day, bounded by the calendar) plus the bar's rank within its day,
+    so no task has to hold a whole ticker's history.
     """
     bars = with_ticker(stock_prices.select("stock_id", "price_id", "date", "close"), stocks).withColumn(
         "day", F.coalesce(F.col("date"), F.lit(_LAST_DAY))
@@ -148,9 +141,21 @@ def moving_average(stocks: DataFrame, stock_prices: DataFrame, window: int = 7)
         "ticker", "day", F.coalesce(F.sum("n_day").over(earlier), F.lit(0)).alias("start")
     )
     in_day = Window.partitionBy("ticker", "day").orderBy("price_id")
-    placed = bars.join(starts, ["ticker", "day"]).withColumn(
+    return bars.join(starts, ["ticker", "day"]).withColumn(
         "position", F.col("start") + F.row_number().over(in_day) - 1
-    )
+    ).drop("start", "day")
+
+
+def moving_average(stocks: DataFrame, stock_prices: DataFrame, window: int = 7) -> DataFrame:
+    """Trailing mean of ``window`` bars per ticker, in (date, price_id) order.
+
+    Null for a ticker's first ``window - 1`` bars and whenever a close in the
+    frame is null. A plain window partitioned by ticker would put a hot ticker in
+    one task, so each bar is sent to the frames of itself and the next
+    ``window - 1`` positions (see ``bar_positions``), and frames are summed by
+    (ticker, position), which spreads evenly over the cluster and combines map-side.
+    """
+    placed = bar_positions(stocks, stock_prices)
     spread = placed.select(
         "ticker",
         "price_id",
@@ -178,6 +183,42 @@ def moving_average(stocks: DataFrame, stock_prices: DataFrame, window: int = 7)
     )
 
 
+def price_returns(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
+    """Close-to-close return of every stored bar against the ticker's previous bar.
+
+    The previous bar is found by an equi-join on (ticker, position - 1), which
+    spreads evenly however many bars one ticker holds. The return is null for a
+    ticker's first bar and when either close is null or the previous close is 0.
+    """
+    placed = bar_positions(stocks, stock_prices)
+    previous = placed.select(
+        "ticker", (F.col("position") + 1).alias("position"), F.col("close").alias("prev_close")
+    )
+    joined = placed.join(previous, ["ticker", "position"], "left")
+    change = F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
+    return joined.select("ticker", "price_id", "date", "close", "prev_close", change.alias("daily_return"))
+
+
+def insider_activity(stocks: DataFrame, insider_transactions: DataFrame) -> DataFrame:
+    """Stored insider trades per ticker and month (yyyyMM of the trade date): trade counts by
+    direction and net shares changed. Repeated loads of one trade count each time."""
+    trades = insider_transactions.where(F.col("transaction_date").isNotNull()).withColumn(
+        "month", (F.col("transaction_date") / 100).cast("int")
+    )
+    per_stock = trades.groupBy("stock_id", "month").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.count(F.when(F.col("change") > 0, 1)).alias("n_buys"),
+        F.count(F.when(F.col("change") < 0, 1)).alias("n_sells"),
+        F.sum("change").alias("net_change"),
+    )
+    return with_ticker(per_stock, stocks).groupBy("ticker", "month").agg(
+        F.sum("n_trades").cast("bigint").alias("n_trades"),
+        F.sum("n_buys").cast("bigint").alias("n_buys"),
+        F.sum("n_sells").cast("bigint").alias("n_sells"),
+        F.sum("net_change").cast("bigint").alias("net_change"),
+    )
+
+
 def ticker_articles(stocks: DataFrame, news: DataFrame, sentiments: DataFrame) -> DataFrame:
     """Stored article scores with their ticker, and url and title when the news row exists."""
     return with_ticker(sentiments, stocks).join(
@@ -197,7 +238,7 @@ def ticker_overview(
         F.count(F.lit(1)).alias("n_bars"),
         F.sum("close").alias("s"),
         F.count("close").alias("n"),
-        *_extreme_parts(stock_prices, ["stock_id"]),
+        *_extreme_parts(),
     )
     prices = with_ticker(per_stock, stocks).groupBy("ticker").agg(
         F.sum("n_bars").alias("n_bars"),

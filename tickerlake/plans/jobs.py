@@ -79,6 +79,14 @@ def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.moving_average(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
 
 
+def price_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_returns(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
+
+
+def insider_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.insider_activity(_stored(spark, folder, "stocks"), _stored(spark, folder, "insider_transactions"))
+
+
 def price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_trend(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
 
