@@ -152,9 +152,9 @@ def claim_items(
         kept = candidates.join(winners, item, "left").where(F.col("_winner").isNull() | (key == F.col("_winner")))
         return first_n(kept.drop("_winner"), holder, order, None)
     checkpoint_root(candidates.sparkSession)
-    remaining = candidates
+    remaining = candidates.checkpoint()
     while True:
-        held = first_n(remaining, holder, order, cap).checkpoint()
+        held = first_n(remaining, holder, order, cap)
         claims = held.where(F.col(item).isNotNull()).groupBy(item).agg(
             F.min(key).alias("_winner"), F.count(F.lit(1)).alias("_holders")
         )

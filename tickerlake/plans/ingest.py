@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake import schemas
 from tickerlake.operators import loading, validation
 from tickerlake.operators.ids import assign_ids
 from tickerlake.session import checkpoint_root
@@ -77,7 +78,7 @@ class LoadingRun:
     @cached_property
     def order(self) -> DataFrame:
         """Watched ticker texts with their lowest ticker_ord."""
-        return loading.load_order(self.inputs.watchlist).checkpoint()
+        return loading.load_order(self.inputs.watchlist)
 
     @cached_property
     def max_ids(self) -> dict[str, int]:
@@ -95,7 +96,7 @@ class LoadingRun:
     def stocks(self) -> DataFrame:
         """Committed stocks plus this batch's registrations (read back from the staged output)."""
         path = self.stage("stocks", lambda: self.new_stocks)
-        staged = self.spark.read.parquet(path)
+        staged = self.spark.read.schema(schemas.STOCKS).parquet(path)
         return self.wh.table("stocks").unionByName(staged)
 
     def _ticker_ids(self) -> DataFrame:
@@ -176,7 +177,7 @@ class LoadingRun:
     def news_pages(self) -> DataFrame:
         """English pages of each watched symbol's latest fetch, with read and stop flags."""
         latest = self._batch(self.inputs.news_feed)
-        return feeds.news_pages(latest.where(F.col("language") == "en")).checkpoint()
+        return feeds.news_pages(latest.where(F.col("language") == "en"))
 
     @cached_property
     def news_articles(self) -> DataFrame:
@@ -198,10 +199,11 @@ class LoadingRun:
 
     @cached_property
     def news_rows(self) -> DataFrame:
-        rows = loading.link_sentiments(
+        # Ids come from a checkpointed ranking, so news and sentiments written from
+        # this frame share them exactly.
+        return loading.link_sentiments(
             self.news_claims, self.stocks, self.max_ids["news"], self.max_ids["sentiments"]
         )
-        return rows.checkpoint()
 
     # ----- side outputs ------------------------------------------------------------------------
     def failed_payloads(self) -> DataFrame:
