@@ -87,6 +87,23 @@ def _extreme_columns() -> list:
     ]
 
 
+def price_summary(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
+    """Every price figure per ticker with stored bars, from one scan and aggregation:
+    n_bars, avg_closing_price, min_price, max_price, min_date, max_date."""
+    per_stock = stock_prices.groupBy("stock_id").agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.sum("close").alias("s"),
+        F.count("close").alias("n"),
+        *_extreme_parts(),
+    )
+    return with_ticker(per_stock, stocks).groupBy("ticker").agg(
+        F.sum("n_bars").alias("n_bars"),
+        round_half_up(F.try_divide(F.sum("s"), F.sum("n").cast("double"))).alias("avg_closing_price"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    ).select("ticker", "n_bars", "avg_closing_price", *_extreme_columns())
+
+
 def close_extremes(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Lowest and highest close per ticker, each with the earliest date it occurred."""
     per_stock = stock_prices.groupBy("stock_id").agg(*_extreme_parts())
@@ -234,18 +251,7 @@ def ticker_overview(
     sentiments: DataFrame,
 ) -> DataFrame:
     """One dashboard row per stocks row; prices are scanned once for every price figure."""
-    per_stock = stock_prices.groupBy("stock_id").agg(
-        F.count(F.lit(1)).alias("n_bars"),
-        F.sum("close").alias("s"),
-        F.count("close").alias("n"),
-        *_extreme_parts(),
-    )
-    prices = with_ticker(per_stock, stocks).groupBy("ticker").agg(
-        F.sum("n_bars").alias("n_bars"),
-        round_half_up(F.try_divide(F.sum("s"), F.sum("n").cast("double"))).alias("avg_closing_price"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-    ).select("ticker", "n_bars", "avg_closing_price", *_extreme_columns())
+    prices = price_summary(stocks, stock_prices)
     return (
         stocks.select("ticker")
         .join(prices, "ticker", "left")

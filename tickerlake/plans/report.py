@@ -58,17 +58,23 @@ class Sections:
 
     @classmethod
     def compute(cls, t: StoredTables, reuse: bool = False) -> "Sections":
-        frames = [
-            analytics.close_stats(t.stocks, t.stock_prices),
+        """The five sections; both price sections come from one scan of the bars.
+        With ``reuse``, the per-ticker results (one small row per ticker) are
+        checkpointed once and shared by the report and the charts."""
+        prices = analytics.price_summary(t.stocks, t.stock_prices)
+        others = [
             analytics.total_dividends(t.stocks, t.dividends),
             analytics.insider_counts(t.stocks, t.insider_transactions),
             analytics.avg_sentiment(t.stocks, t.sentiments),
-            analytics.close_extremes(t.stocks, t.stock_prices),
         ]
         if reuse:
-            # One row per ticker each: small, and shared by report and charts.
-            frames = [f.checkpoint() for f in frames]
-        return cls(*frames)
+            prices = prices.checkpoint()
+            others = [f.checkpoint() for f in others]
+        close_stats = prices.select("ticker", "avg_closing_price", "min_price", "max_price")
+        close_extremes = prices.where(F.col("min_price").isNotNull()).select(
+            "ticker", "min_price", "min_date", "max_price", "max_date"
+        )
+        return cls(close_stats, *others, close_extremes)
 
 
 def _text(*parts) -> F.Column:
