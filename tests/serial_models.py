@@ -188,7 +188,7 @@ def insider_outcome(rec):
     return (f, t, price, *values)
 
 
-def record_runs(folder, table, array_key, judge, cap, latest_only):
+def record_runs(folder, table, array_key, classify, cap, latest_only):
     order = watch_order(folder)
     responses = [r for r in json_responses(folder, table) if r["symbol"] in order]
     if latest_only:
@@ -202,7 +202,7 @@ def record_runs(folder, table, array_key, judge, cap, latest_only):
         records = doc.get(array_key) if isinstance(doc, dict) else None
         kept = 0
         for pos, rec in enumerate(records if isinstance(records, list) else []):
-            result = judge(rec) if isinstance(rec, dict) else None
+            result = classify(rec) if isinstance(rec, dict) else None
             if result is None:
                 continue
             if cap is not None and kept >= cap:
@@ -320,7 +320,7 @@ def load_counts(folder, cap=6, as_of=dt.date(2024, 12, 31)):
         counts[(symbol, "prices", "over_cap")] += candidates - loaded
 
     order = watch_order(folder)
-    for feed, table, key, judge in (("dividends", "dividend_feed", "historical", dividend_outcome),
+    for feed, table, key, classify in (("dividends", "dividend_feed", "historical", dividend_outcome),
                                     ("insider", "insider_feed", "data", insider_outcome)):
         mine = [r for r in json_responses(folder, table) if r["symbol"] in order]
         last = {}
@@ -340,7 +340,7 @@ def load_counts(folder, cap=6, as_of=dt.date(2024, 12, 31)):
                     (not rec.get("filingDate") or not rec.get("transactionDate"))
                 if missing:
                     counts[(r["symbol"], feed, "skipped")] += 1
-                elif judge(rec) is None:
+                elif classify(rec) is None:
                     counts[(r["symbol"], feed, "rejected")] += 1
                 else:
                     valid += 1

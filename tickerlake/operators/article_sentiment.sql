@@ -20,7 +20,7 @@ scored AS (
                        lambda e: json_exists(e, '$.sentiment_score')) AS s
     FROM arts
 ),
-judged AS (
+checked AS (
     SELECT *, len(list_filter(s, lambda e: try_cast(json_extract_string(e, '$.sentiment_score') AS DOUBLE) IS NULL)) > 0 AS bad
     FROM scored
 )
@@ -29,4 +29,4 @@ SELECT symbol, fetched_at, page, pos::INTEGER AS pos,
             ELSE list_sum(list_transform(s, lambda e: json_extract_string(e, '$.sentiment_score')::DOUBLE)) / len(s) END
            AS sentiment,
        bad AS rejected
-FROM judged
+FROM checked
