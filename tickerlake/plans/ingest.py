@@ -24,6 +24,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -372,23 +373,27 @@ _BACKFILL_SCHEMA = ("stock_id bigint, symbol string, ts timestamp_ntz, fetched_a
 def replay_backfill(max_rows: int):
     """Pandas step for one stock: repeat capped runs over its new bars until one takes nothing.
 
-    Run k takes the first ``max_rows`` bars (by time) whose day no earlier run stored; a
-    bar whose day an earlier run stored is skipped, as the loader skips stored days.
+    Run k takes the first ``max_rows`` bars (by time) whose day no earlier run stored;
+    a bar whose day an earlier run stored is skipped, as the loader skips stored
+    days. One pass in time order gives the same runs: a run's days count as stored
+    once the run is full.
     """
 
     def run(bars: pd.DataFrame) -> pd.DataFrame:
-        remaining = bars.sort_values(["ts", "fetched_at"], kind="stable")
-        taken, number = [], 0
-        while len(remaining):
-            number += 1
-            batch = remaining.head(max_rows)
-            taken.append(batch.assign(run=number))
-            stored = set(batch["day"].tolist())
-            remaining = remaining.iloc[len(batch):]
-            remaining = remaining[~remaining["day"].isin(stored)]
-        if not taken:
-            return pd.DataFrame(columns=BACKFILL_COLUMNS + ["run"])
-        return pd.concat(taken, ignore_index=True)[BACKFILL_COLUMNS + ["run"]]
+        bars = bars.sort_values(["ts", "fetched_at"], kind="stable")
+        days = bars["day"].to_numpy()
+        numbers = np.zeros(len(bars), dtype=np.int32)
+        stored, current, number = set(), [], 1
+        for i, day in enumerate(days):
+            if day in stored:
+                continue
+            numbers[i] = number
+            current.append(day)
+            if len(current) == max_rows:
+                stored.update(current)
+                current, number = [], number + 1
+        taken = bars.assign(run=numbers)[numbers > 0]
+        return taken[BACKFILL_COLUMNS + ["run"]]
 
     return run
 
