@@ -1,16 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tickerlake.session import local_session
 
 
-def data_dir() -> Path:
-    """The folder holding sf0.001, sf0.01, sf0.1 (and odd), from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores=4, shuffle_partitions=4, app="tickerlake-tests")

@@ -2,7 +2,7 @@
 
 import pytest
 from compare import diff
-from conftest import data_dir
+from datasets import data_dir
 
 from tickerlake import reference_sql
 from tickerlake.plans import jobs

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import serial_models as m
-from conftest import data_dir
+from datasets import data_dir
 
 from tickerlake.plans import jobs
 
