@@ -4,7 +4,8 @@ Layout under ``root``::
 
     <table>/created/            empty Parquet file carrying the schema (create_tables)
     <table>/b<batch>-a<try>/    rows a batch appended (one folder per write attempt)
-    _commits/b<batch>.json      one record per table the batch wrote: path and row count
+    _commits/b<batch>.json      one record per table the batch wrote: path, row count, largest key
+    _snapshot_keys.json         largest keys of the snapshot tables, recorded on first use
 
 A batch's folders become visible to readers only when its commit file is
 published (written under a temporary name, then renamed into place), so the outputs of one batch (for example news and their sentiments)
@@ -27,7 +28,7 @@ from tickerlake import schemas
 from tickerlake.sources import fs
 from tickerlake.sources.landed import read_stored_snapshot
 
-COMMIT_FIELDS = ["batch_id", "table_name", "path", "rows_added"]
+COMMIT_FIELDS = ["batch_id", "table_name", "path", "rows_added", "max_key"]
 
 
 class Warehouse:
@@ -42,7 +43,7 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def commits(self) -> list:
-        """Committed (batch_id, table_name, path, rows_added) rows; a small metadata list."""
+        """Committed (batch_id, table_name, path, rows_added, max_key) records; a small metadata list."""
         if self._commits is None:
             rows = []
             for name in fs.list_names(self.spark, self._commit_dir()):
@@ -166,32 +167,55 @@ class Warehouse:
         """
         known = known or {}
         tagged = [
-            self.spark.read.schema(schemas.STORED[name]).parquet(path).select(F.lit(name).alias("table_name"))
+            self.spark.read.schema(schemas.STORED[name]).parquet(path).select(
+                F.lit(name).alias("table_name"), F.col(schemas.KEY_COLUMN[name]).alias("key")
+            )
             for name, path in paths.items()
-            if name not in known
         ]
         counts = {name: known.get(name, 0) for name in paths}
+        top = {name: None for name in paths}
         if tagged:
-            for row in reduce(DataFrame.unionByName, tagged).groupBy("table_name").count().collect():
-                counts[row.table_name] = row["count"]
-        rows = [(batch_id, name, path, counts[name]) for name, path in paths.items()]
-        rows.append((batch_id, "_batch", "", 0))  # marks the batch even when it wrote no table
+            summary = reduce(DataFrame.unionByName, tagged).groupBy("table_name").agg(
+                F.count(F.lit(1)).alias("n"), F.max("key").alias("top")
+            )
+            for row in summary.collect():
+                counts[row.table_name] = known.get(row.table_name, row.n)
+                top[row.table_name] = row.top
+        rows = [(batch_id, name, path, counts[name], top[name]) for name, path in paths.items()]
+        rows.append((batch_id, "_batch", "", 0, None))  # marks the batch even when it wrote no table
         records = [dict(zip(COMMIT_FIELDS, r)) for r in rows]
         fs.write_text_atomically(self.spark, f"{self._commit_dir()}/b{batch_id:09d}.json", json.dumps(records))
         if self._commits is not None:
             self._commits = sorted(self._commits + [Row(**r) for r in records], key=lambda r: (r.batch_id, r.table_name))
         return counts
 
+    def _snapshot_max_ids(self) -> dict[str, int]:
+        """Largest keys of the snapshot tables, computed once and kept in ``_snapshot_keys.json``."""
+        if self.snapshot is None:
+            return {}
+        path = f"{self.root}/_snapshot_keys.json"
+        if fs.exists(self.spark, path):
+            return json.loads(fs.read_text(self.spark, path))
+        parts = []
+        for name, key in schemas.KEY_COLUMN.items():
+            base = read_stored_snapshot(self.spark, self.snapshot, name)
+            if base is not None:
+                parts.append(base.agg(F.max(key).alias("max_id")).select(F.lit(name).alias("table_name"), "max_id"))
+        found = {r.table_name: int(r.max_id or 0) for r in reduce(DataFrame.unionByName, parts).collect()} if parts else {}
+        fs.write_text_atomically(self.spark, path, json.dumps(found))
+        return found
+
     def max_ids(self) -> dict[str, int]:
-        """Every stored table's largest key (0 when empty), from one aggregate job."""
-        parts = [
-            self.table(name).agg(F.max(key).alias("max_id")).select(F.lit(name).alias("table_name"), "max_id")
-            for name, key in schemas.KEY_COLUMN.items()
-        ]
-        rows = reduce(DataFrame.unionByName, parts).collect()
-        return {r.table_name: int(r.max_id or 0) for r in rows}
+        """Every stored table's largest key (0 when empty), from the snapshot's recorded maxima and
+        the commit records, without scanning the tables."""
+        found = {name: 0 for name in schemas.STORED}
+        for name, value in self._snapshot_max_ids().items():
+            found[name] = max(found[name], value)
+        for r in self.commits():
+            if r.path and r.max_key is not None:
+                found[r.table_name] = max(found[r.table_name], int(r.max_key))
+        return found
 
     def max_id(self, name: str) -> int:
         """The table's largest key, 0 when empty."""
-        key = schemas.KEY_COLUMN[name]
-        return int(self.table(name).agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
+        return self.max_ids()[name]
