@@ -238,41 +238,33 @@ class LoadingRun:
         )
 
     def load_counts(self) -> DataFrame:
-        """Per ticker, feed and outcome, how many records or bars this run handled (nonzero only)."""
-        n = F.count(F.lit(1))
-        bars = self.price_bars.groupBy(F.col("symbol").alias("ticker")).agg(
-            F.sum((~F.col("in_window")).cast("int")).alias("skipped"),
-            F.sum((F.col("in_window") & F.col("known")).cast("int")).alias("known"),
-            F.sum((F.col("in_window") & ~F.col("known")).cast("int")).alias("candidates"),
-        )
-        loaded_bars = self.price_rows.groupBy("ticker").agg(n.alias("loaded"))
-        prices = bars.join(loaded_bars, "ticker", "left").select(
-            "ticker", F.lit("prices").alias("feed"),
-            F.create_map(
-                F.lit("skipped"), F.col("skipped").cast("bigint"),
-                F.lit("known"), F.col("known").cast("bigint"),
-                F.lit("loaded"), F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint"),
-                F.lit("over_cap"), (F.col("candidates") - F.coalesce(F.col("loaded"), F.lit(0))).cast("bigint"),
-            ).alias("m"),
+        """Per ticker, feed and outcome, how many records or bars this run handled (nonzero only).
+
+        Every bar, record, article and failed response gets one outcome; one
+        aggregation then counts them.
+        """
+        loaded = F.lit(True).alias("loaded")
+        bars = self.price_bars.join(
+            self.price_rows.select(F.col("ticker").alias("symbol"), "ts", "fetched_at", loaded),
+            ["symbol", "ts", "fetched_at"], "left",
+        ).select(
+            F.col("symbol").alias("ticker"), F.lit("prices").alias("feed"),
+            F.when(~F.col("in_window"), "skipped").when(F.col("known"), "known")
+            .when(F.col("loaded").isNotNull(), "loaded").otherwise("over_cap").alias("outcome"),
         )
 
-        def record_counts(records: DataFrame, rows: DataFrame, feed: str) -> DataFrame:
-            kind = F.when(F.col("reason").isin("missing_date", "missing_amount"), "skipped").when(
-                F.col("reason").isNotNull(), "rejected"
-            ).otherwise("valid")
-            per = records.groupBy(F.col("symbol").alias("ticker")).agg(
-                *[F.sum((kind == k).cast("int")).alias(k) for k in ("skipped", "rejected", "valid")]
+        def records(all_records: DataFrame, rows: DataFrame, feed: str) -> DataFrame:
+            marked = all_records.join(
+                rows.select(F.col("ticker").alias("symbol"), "fetched_at", "pos", loaded),
+                ["symbol", "fetched_at", "pos"], "left",
             )
-            loaded = rows.groupBy("ticker").agg(n.alias("loaded"))
-            return per.join(loaded, "ticker", "left").select(
-                "ticker", F.lit(feed).alias("feed"),
-                F.create_map(
-                    F.lit("skipped"), F.col("skipped").cast("bigint"),
-                    F.lit("rejected"), F.col("rejected").cast("bigint"),
-                    F.lit("loaded"), F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint"),
-                    F.lit("over_cap"), (F.col("valid") - F.coalesce(F.col("loaded"), F.lit(0))).cast("bigint"),
-                ).alias("m"),
+            outcome = (
+                F.when(F.col("reason").isin("missing_date", "missing_amount"), "skipped")
+                .when(F.col("reason").isNotNull(), "rejected")
+                .when(F.col("loaded").isNotNull(), "loaded")
+                .otherwise("over_cap")
             )
+            return marked.select(F.col("symbol").alias("ticker"), F.lit(feed).alias("feed"), outcome.alias("outcome"))
 
         articles = self.news_articles
         claimed = self.news_claims.select("ticker", "page", "pos", F.lit(True).alias("claimed"))
@@ -287,7 +279,7 @@ class LoadingRun:
             .join(first_in_ticker, ["ticker", "page", "pos"], "left")
             .join(claimer, "url", "left")
         )
-        outcome = (
+        news_outcome = (
             F.when(F.col("known"), "known")
             .when(F.col("rejected"), "rejected")
             .when(F.col("claimed").isNotNull(), "loaded")
@@ -298,18 +290,18 @@ class LoadingRun:
             )
             .otherwise("over_cap")
         )
-        news = marked.groupBy("ticker", F.lit("news").alias("feed"), outcome.alias("outcome")).agg(
-            n.cast("bigint").alias("n")
-        )
-        failed = self.failed_payloads().groupBy(
+        news = marked.select("ticker", F.lit("news").alias("feed"), news_outcome.alias("outcome"))
+        failed = self.failed_payloads().select(
             F.col("symbol").alias("ticker"), "feed", F.lit("failed_payload").alias("outcome")
-        ).agg(n.cast("bigint").alias("n"))
-        mapped = reduce(DataFrame.unionByName, [
-            prices,
-            record_counts(self.dividend_records, self.dividend_rows, "dividends"),
-            record_counts(self.insider_records, self.insider_rows, "insider"),
-        ]).select("ticker", "feed", F.explode("m").alias("outcome", "n"))
-        return mapped.unionByName(news).unionByName(failed).where(F.col("n") > 0)
+        )
+        every = reduce(DataFrame.unionByName, [
+            bars,
+            records(self.dividend_records, self.dividend_rows, "dividends"),
+            records(self.insider_records, self.insider_rows, "insider"),
+            news,
+            failed,
+        ])
+        return every.groupBy("ticker", "feed", "outcome").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
     # ----- staging and commit ------------------------------------------------------------------
     def stage(self, table: str, make_rows) -> str:
