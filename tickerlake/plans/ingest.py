@@ -178,7 +178,7 @@ class LoadingRun:
     def news_pages(self) -> DataFrame:
         """English pages of each watched symbol's latest fetch, with read and stop flags."""
         latest = self._batch(self.inputs.news_feed)
-        return feeds.news_pages(latest.where(F.col("language") == "en"))
+        return feeds.news_pages(feeds.scope_news(latest))
 
     @cached_property
     def news_articles(self) -> DataFrame:

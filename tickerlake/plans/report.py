@@ -81,7 +81,8 @@ def _text(*parts) -> F.Column:
     return F.concat(*[p if isinstance(p, F.Column) else F.lit(p) for p in parts])
 
 
-def _ticker_lines(s: Sections) -> list[DataFrame]:
+def format_report_lines(s: Sections) -> list[DataFrame]:
+    """The per-ticker line of each section, as (ticker, line) frames in section order."""
     t = F.col("ticker")
     n = number_text
     return [
@@ -105,10 +106,9 @@ def _ticker_lines(s: Sections) -> list[DataFrame]:
     ]
 
 
-def report_lines(
-    spark: SparkSession, sections: Sections, generated_at: dt.datetime, keep: DataFrame | None = None
-) -> DataFrame:
-    """The report as (line_no, line). ``keep`` (one ``ticker`` column) limits per-ticker lines."""
+def report_frame(spark: SparkSession, generated_at: dt.datetime) -> DataFrame:
+    """The fixed lines (rules, titles, generated-on stamp, blank separators) as
+    (section, slot, ticker, line); per-ticker lines go to slot 5 of sections 1 to 5."""
     fixed = [(0, 0, RULE), (0, 1, HEADER_TITLE), (0, 2, RULE),
              (0, 3, "Generated on: " + generated_at.strftime("%Y-%m-%d %H:%M:%S")), (0, 4, "")]
     for i, title in enumerate(SECTION_TITLES, start=1):
@@ -118,11 +118,18 @@ def report_lines(
         fixed.append((i, 9, ""))
     last = len(SECTION_TITLES) + 1
     fixed += [(last, 0, RULE), (last, 1, FOOTER_TITLE), (last, 2, RULE)]
-    frame = spark.createDataFrame(
+    return spark.createDataFrame(
         [(sec, slot, None, line) for sec, slot, line in fixed], "section int, slot int, ticker string, line string"
     )
+
+
+def report_lines(
+    spark: SparkSession, sections: Sections, generated_at: dt.datetime, keep: DataFrame | None = None
+) -> DataFrame:
+    """The report as (line_no, line). ``keep`` (one ``ticker`` column) limits per-ticker lines."""
+    frame = report_frame(spark, generated_at)
     per_ticker = []
-    for i, lines in enumerate(_ticker_lines(sections), start=1):
+    for i, lines in enumerate(format_report_lines(sections), start=1):
         if keep is not None:
             lines = lines.join(keep.select("ticker").distinct(), "ticker", "left_semi")
         per_ticker.append(lines.select(F.lit(i).alias("section"), F.lit(5).alias("slot"), "ticker", "line"))

@@ -59,8 +59,8 @@ def response_status(feed: DataFrame) -> DataFrame:
 
 
 # ----- prices --------------------------------------------------------------------------------
-def read_price_feed(price_feed: DataFrame) -> DataFrame:
-    """Landed bars with their local trading day; NaN prices become null; volume dropped."""
+def project_price_bars(price_feed: DataFrame) -> DataFrame:
+    """Keep the bar fields the loaders use, with the bar's local day; NaN prices become null."""
     return price_feed.select(
         "symbol",
         "ts",
@@ -70,6 +70,16 @@ def read_price_feed(price_feed: DataFrame) -> DataFrame:
     )
 
 
+def read_price_feed(price_feed: DataFrame) -> DataFrame:
+    """Landed bars with their local trading day; NaN prices become null; volume dropped."""
+    return project_price_bars(price_feed)
+
+
+def scope_news(news_feed: DataFrame) -> DataFrame:
+    """Only responses to English requests count."""
+    return news_feed.where(F.col("language") == "en")
+
+
 # ----- JSON record feeds -----------------------------------------------------------------------
 def json_records(feed: DataFrame, array_key: str) -> DataFrame:
     """One row per record of every usable response: symbol, fetched_at, page, pos, rec (a map)."""
@@ -141,7 +151,7 @@ def news_pages(news_feed: DataFrame) -> DataFrame:
     Rows are clustered once by fetch; the copy removal and the running page check
     both reuse that partitioning. A fetch holds few pages, so groups stay small.
     """
-    english = news_feed.where(F.col("language") == "en").repartition("symbol", "fetched_at")
+    english = scope_news(news_feed).repartition("symbol", "fetched_at")
     pages = distinct_responses(english).select(
         "symbol",
         "fetched_at",

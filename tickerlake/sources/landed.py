@@ -17,9 +17,21 @@ def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed input (``watchlist``, ``price_feed``, ``dividend_feed``, ``insider_feed``, ``news_feed``)."""
-    return read_parquet(spark, table_path(folder, name), schemas.LANDED[name])
+def read_landed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One landed input (``watchlist``, ``price_feed``, ``dividend_feed``, ``insider_feed``, ``news_feed``).
+
+    Landed tables are Parquet by default; ``fmt`` "csv" (with a header) or "json"
+    (one object per line) reads ``<folder>/<name>.<fmt>`` with the same fixed schema.
+    """
+    schema = schemas.LANDED[name]
+    if fmt == "parquet":
+        return read_parquet(spark, table_path(folder, name), schema)
+    path = f"{folder.rstrip('/')}/{name}.{fmt}"
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", True).csv(path)
+    if fmt == "json":
+        return spark.read.schema(schema).json(path)
+    raise ValueError(f"unknown landed format {fmt!r}")
 
 
 def read_stored_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
