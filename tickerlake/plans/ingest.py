@@ -221,21 +221,25 @@ class LoadingRun:
         )
         return reduce(DataFrame.unionByName, record_feeds + [news])
 
-    def rejects(self) -> DataFrame:
+    def rejects(self, which: tuple[str, ...] = ("dividends", "insider", "news")) -> DataFrame:
+        """Records of this run's responses that were skipped or rejected, with the reason."""
         def shaped(df: DataFrame, feed: str, rec: str) -> DataFrame:
             return df.select(
                 F.lit(feed).alias("feed"), "symbol", "fetched_at", "page", "pos", "reason",
                 F.to_json(rec).alias("record"),
             )
 
-        div = self.dividend_records.where(F.col("reason").isNotNull())
-        ins = self.insider_records.where(F.col("reason").isNotNull())
-        news = self.news_articles.where(F.col("rejected") & ~F.col("known")).withColumn(
-            "reason", F.lit("null_score")
-        ).withColumnRenamed("ticker", "symbol")
-        return shaped(div, "dividends", "rec").unionByName(shaped(ins, "insider", "rec")).unionByName(
-            shaped(news, "news", "art")
-        )
+        parts = []
+        if "dividends" in which:
+            parts.append(shaped(self.dividend_records.where(F.col("reason").isNotNull()), "dividends", "rec"))
+        if "insider" in which:
+            parts.append(shaped(self.insider_records.where(F.col("reason").isNotNull()), "insider", "rec"))
+        if "news" in which:
+            news = self.news_articles.where(F.col("rejected") & ~F.col("known")).withColumn(
+                "reason", F.lit("null_score")
+            ).withColumnRenamed("ticker", "symbol")
+            parts.append(shaped(news, "news", "art"))
+        return reduce(DataFrame.unionByName, parts)
 
     def load_counts(self) -> DataFrame:
         """Per ticker, feed and outcome, how many records or bars this run handled (nonzero only).

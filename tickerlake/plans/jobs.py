@@ -304,9 +304,15 @@ def register_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return run.new_stocks.select("stock_id", "ticker")
 
 
-def _commit_tables(run: ingest.LoadingRun, tables: list[str]) -> None:
+def _commit_tables(run: ingest.LoadingRun, tables: list[str], outputs: tuple[str, ...] = ()) -> None:
+    """Stage the given tables (stocks first) and side outputs, then commit them together."""
     for table in ["stocks"] + tables:
         run.stage_table(table)
+    feeds_of = {"dividends": ("dividends",), "insider_transactions": ("insider",), "news": ("news",)}
+    which = tuple(f for table in tables for f in feeds_of.get(table, ()))
+    makers = {"rejects": lambda: run.rejects(which), "failed_payloads": run.failed_payloads}
+    for name in outputs:
+        run.wh.stage_output(run.batch_id, name, makers[name])
     run.wh.commit(run.batch_id, dict(run.paths))
 
 
@@ -318,15 +324,13 @@ def ingest_prices(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_
 
 def ingest_dividends(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
     run = _run(spark, folder, max_rows)
-    _commit_tables(run, ["dividends"])
-    run.wh.stage_output(run.batch_id, "rejects", run.rejects)
+    _commit_tables(run, ["dividends"], ("rejects",))
     return run.dividend_rows.select("dividend_id", "stock_id", "ticker", "date", "dividend")
 
 
 def ingest_insider(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
     run = _run(spark, folder, max_rows)
-    _commit_tables(run, ["insider_transactions"])
-    run.wh.stage_output(run.batch_id, "rejects", run.rejects)
+    _commit_tables(run, ["insider_transactions"], ("rejects",))
     return run.insider_rows.select(
         "transaction_id", "stock_id", "ticker", "filing_date", "transaction_date", "transaction_price", "share", "change"
     )
@@ -334,9 +338,7 @@ def ingest_insider(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX
 
 def ingest_news(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
     run = _run(spark, folder, max_rows)
-    _commit_tables(run, ["news", "sentiments"])
-    run.wh.stage_output(run.batch_id, "rejects", run.rejects)
-    run.wh.stage_output(run.batch_id, "failed_payloads", run.failed_payloads)
+    _commit_tables(run, ["news", "sentiments"], ("rejects", "failed_payloads"))
     return run.news_rows.select("news_id", "sentiment_id", "stock_id", "ticker", "url", "title", "sentiment")
 
 
