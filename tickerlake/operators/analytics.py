@@ -216,6 +216,27 @@ def price_returns(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
     return joined.select("ticker", "price_id", "date", "close", "prev_close", change.alias("daily_return"))
 
 
+def price_return_extremes(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
+    """Per ticker, the largest close-to-close gain and drop with the earliest date of each.
+
+    One row per ticker with at least one return; (return, date) structs combine
+    partially, so a hot ticker splits across tasks.
+    """
+    returns = price_returns(stocks, stock_prices).where(F.col("daily_return").isNotNull())
+    date_key = F.coalesce(F.col("date"), F.lit(_LAST_DAY)).cast("bigint")
+    per_ticker = returns.groupBy("ticker").agg(
+        F.max(F.struct(F.col("daily_return").alias("r"), (-date_key).alias("d"))).alias("best"),
+        F.min(F.struct(F.col("daily_return").alias("r"), date_key.alias("d"))).alias("worst"),
+    )
+    return per_ticker.select(
+        "ticker",
+        F.col("best.r").alias("best_return"),
+        F.when(F.col("best.d") != -_LAST_DAY, -F.col("best.d")).cast("int").alias("best_date"),
+        F.col("worst.r").alias("worst_return"),
+        F.when(F.col("worst.d") != _LAST_DAY, F.col("worst.d")).cast("int").alias("worst_date"),
+    )
+
+
 def insider_activity(stocks: DataFrame, insider_transactions: DataFrame) -> DataFrame:
     """Stored insider trades per ticker and month (yyyyMM of the trade date): trade counts by
     direction and net shares changed. Repeated loads of one trade count each time."""

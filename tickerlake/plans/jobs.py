@@ -83,6 +83,10 @@ def price_returns(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_returns(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
 
 
+def price_return_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_return_extremes(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
+
+
 def insider_activity(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.insider_activity(_stored(spark, folder, "stocks"), _stored(spark, folder, "insider_transactions"))
 
