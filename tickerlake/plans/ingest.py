@@ -117,8 +117,12 @@ class LoadingRun:
         low, high = loading.lookback_bounds(self.as_of)
         bars = feeds.read_price_feed(feeds.distinct_bars(self._batch(self.inputs.price_feed)))
         bars = self._with_order(bars).join(self._ticker_ids(), "symbol", "left")
+        # Stored bars are cut to the lookback days (pushed to the scan) and to the watched
+        # stocks (a semi-join with a watchlist-sized side), before any shuffle of them.
+        watched_ids = self._with_order(self._ticker_ids()).select("stock_id")
         stored = loading.stored_days(
             self.wh.table("stock_prices").where(F.col("date").between(low, high))
+            .join(watched_ids, "stock_id", "left_semi")
         ).withColumn("known", F.lit(True))
         return (
             bars.withColumn("in_window", F.col("day").between(low, high))
@@ -184,7 +188,12 @@ class LoadingRun:
     def news_articles(self) -> DataFrame:
         """Articles of the read pages, scored and flagged ``known`` when their url is stored."""
         articles = validation.scored_articles(feeds.page_articles(self.news_pages))
-        stored = self.wh.table("news").select("url").where(F.col("url").isNotNull()).distinct()
+        # Only stored urls that this batch delivers matter: the batch's url set filters the
+        # stored column before it is deduplicated and joined.
+        batch_urls = articles.select("url").where(F.col("url").isNotNull()).distinct()
+        stored = (
+            self.wh.table("news").select("url").join(batch_urls, "url", "left_semi").distinct()
+        )
         return (
             self._with_order(articles)
             .withColumnRenamed("symbol", "ticker")
