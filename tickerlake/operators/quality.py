@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import failure_reason, records_of
+from tickerlake.operators.ids import with_rank
 from tickerlake.sources import feeds
 
 
@@ -139,3 +140,27 @@ def latest_fetch_status(watchlist: DataFrame, named_feeds: dict[str, tuple[DataF
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def stale_tickers(watchlist: DataFrame, stocks: DataFrame, stock_prices: DataFrame, min_days: int = 5) -> DataFrame:
+    """Watched tickers whose latest stored bar is ``min_days`` or more trading days behind, or
+    that have no dated bar at all (``last_date`` and ``days_behind`` null).
+
+    Trading days are the distinct dates of all stored bars, a calendar-sized set ranked once;
+    each ticker's latest date is a partial aggregate per stock.
+    """
+    dated = stock_prices.where(F.col("date").isNotNull()).join(stocks.select("stock_id", "ticker"), "stock_id")
+    calendar = with_rank(dated.select("date").distinct(), ["date"], "position")
+    total = calendar.agg(F.max("position")).first()[0] or 0  # number of trading days, one scalar
+    latest = dated.groupBy("stock_id", "ticker").agg(F.max("date").alias("d")).groupBy("ticker").agg(
+        F.max("d").alias("last_date")
+    )
+    behind = latest.join(calendar.withColumnRenamed("date", "last_date"), "last_date").select(
+        "ticker", "last_date", (F.lit(total) - F.col("position")).alias("days_behind")
+    )
+    watched = watchlist.select("ticker").distinct()
+    return (
+        watched.join(behind, "ticker", "left")
+        .where(F.col("last_date").isNull() | (F.col("days_behind") >= min_days))
+        .select("ticker", F.col("last_date").cast("int"), F.col("days_behind").cast("bigint"))
+    )

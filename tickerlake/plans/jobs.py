@@ -124,6 +124,14 @@ def duplicate_price_days(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_price_days(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
 
 
+def stale_tickers(spark: SparkSession, folder: str, min_days: int = 5) -> DataFrame:
+    apply_job_conf(spark)
+    return quality.stale_tickers(
+        _landed(spark, folder, "watchlist"), _stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"),
+        min_days,
+    )
+
+
 def repeated_dividend_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_dividend_rows(_stored(spark, folder, "stocks"), _stored(spark, folder, "dividends"))
 
