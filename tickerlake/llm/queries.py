@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import lattice_dedup, language_id, packing, personal_data, sharding, toxicity
+from tickerlake.llm import (
+    graph_search, lattice_dedup, language_id, packing, page_text, personal_data, piece_sampling, sharding, shingle_join, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,13 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings")
     return lattice_dedup.near_duplicates(rows, "vec_id", "embedding", "label").withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count of every document and the smallest document that it is linked to."""
+    return shingle_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return graph_search.nearest_rows(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
