@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.text import LOWER, Block, blocks, mix
+from tickerlake.llm.text import LOWER, Block, blocks, mix, with_kept
 
 SLOTS = 1 << 12
 UNKNOWN = "und"
@@ -134,8 +134,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text", keep: tup
     every text when there is no model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep),
-                        "lang_pred string", "score double", "ambiguous boolean"])
+    keep, schema = with_kept(docs, keep, "lang_pred string, score double, ambiguous boolean")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.text import with_kept
+
 # Latin-1 letters and digits; a text with other characters is left to the tokenizer itself.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _NUMBERS = "0-9²³¹¼½¾"
@@ -75,8 +77,7 @@ def pack(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = (), text:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep),
-                        "start long, length long, ids binary, doc_tokens long"])
+    keep, schema = with_kept(docs, keep, "start long, length long, ids binary, doc_tokens long")
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

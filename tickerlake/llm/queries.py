@@ -93,3 +93,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return graph_search.nearest_rows(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+
+
+def sampled_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document as sampled SentencePiece ids, with a check that they decode to the same text."""
+    vocabulary = piece_sampling.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    encoded = piece_sampling.encode(docs, vocabulary, "doc_id", keep=("doc_id", "text_crc32"))
+    decoded = piece_sampling.decode(encoded, vocabulary, keep=("doc_id", "text_crc32", "piece_ids"))
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "text_crc32",
+                          F.crc32("text").eqNullSafe(F.col("text_crc32")).alias("lossless"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = page_text.extract(_table(spark, folder, "pages"), page_text.train(), keep=("page_id", "url"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

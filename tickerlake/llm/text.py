@@ -6,13 +6,15 @@ block is a block of its own, so every text is processed whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -58,7 +60,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse."""
     out = []
     for base in (_BASE, _INVERSE):
         p = np.full(n + 1, base, np.uint64)
@@ -88,8 +91,18 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] = ~solid[1:]
     starts = np.flatnonzero(solid & (before | edge[:-1]))
     ends = np.flatnonzero(solid & (after | edge[1:])) + 1
-    power, inverse = _powers(1 << (n - 1).bit_length() if n > 1 else 1)
+    power, inverse = powers(1 << (n - 1).bit_length() if n > 1 else 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
     return hashes, np.searchsorted(starts, offsets)
+
+
+def with_kept(rows: DataFrame, keep: Iterable[str], made: str) -> tuple[list[str], StructType]:
+    """The columns to carry along and the schema with the ``made`` ones (as DDL) after them.
+
+    A column that has the name of a made one is not carried along: the made one replaces it.
+    """
+    fields = StructType.fromDDL(made)
+    keep = [c for c in dict.fromkeys(keep) if c not in fields.names]
+    return keep, StructType([rows.schema[c] for c in keep] + fields.fields)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.text import blocks, mix, word_hashes
+from tickerlake.llm.text import blocks, mix, with_kept, word_hashes
 
 BITS = 22
 _BIAS = -1
@@ -77,7 +77,7 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
 def score(docs: DataFrame, weights: list[tuple[int, float]], text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` and a ``score`` from 0 to 1 for every row; null and empty texts get the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "score double"])
+    keep, schema = with_kept(docs, keep, "score double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << BITS, np.float64)
