@@ -9,9 +9,15 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def to_number(text: Column) -> Column:
+    """Decimal or scientific number text as a double; null for anything else, such as ``NaN`` or ``1.5d``."""
+    plain = text.rlike(r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$")
+    return F.when(plain, text.try_cast("double"))
+
+
 def to_cents(text: Column) -> Column:
     """A number or numeric text in dollars to integer cents, truncating the double product toward zero."""
-    return (text.try_cast("double") * 100).try_cast("bigint")
+    return (to_number(text) * 100).try_cast("bigint")
 
 
 def to_integer(text: Column) -> Column:

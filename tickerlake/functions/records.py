@@ -1,6 +1,6 @@
 """JSON payload handling.
 
-Record arrays are parsed as ``array<map<string,string>>`` so that an absent key
+Records are parsed as ``map<string,string>`` so that an absent key
 and an explicit JSON null stay distinct (``map_contains_key`` versus a null
 value), and numbers keep their text for later conversion.
 """
@@ -8,12 +8,13 @@ value), and numbers keep their text for later conversion.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORD_ARRAY = "array<map<string,string>>"
+RECORD = "map<string,string>"
 
 
-def body_is_valid(body: Column) -> Column:
-    """Whether a body is present and parses as JSON."""
-    return body.isNotNull() & F.try_parse_json(body).isNotNull()
+def _is_json(body: Column) -> Column:
+    """Whether a body is exactly one JSON value, of any size; repeated keys are allowed."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(alone, F.lit(False))
 
 
 def failure_reason(status: Column, body: Column) -> Column:
@@ -21,13 +22,18 @@ def failure_reason(status: Column, body: Column) -> Column:
     return (
         F.when(status >= 400, F.lit("status"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(F.try_parse_json(body).isNull(), F.lit("unparseable"))
+        .when(~_is_json(body), F.lit("unparseable"))
     )
 
 
 def records_of(body: Column, array_key: str) -> Column:
-    """The record array under ``array_key`` of a JSON object body; null when absent or not an array."""
-    return F.from_json(body, f"struct<{array_key}: {RECORD_ARRAY}>")[array_key]
+    """The record array under ``array_key`` of a JSON object body; null when absent or not an array.
+
+    Elements are parsed one by one: one that is not an object becomes a record that has only
+    the empty key, with the element's text, and the others are not affected.
+    """
+    elements = F.from_json(body, f"struct<{array_key}: array<string>>")[array_key]
+    return F.transform(elements, lambda e: F.coalesce(F.from_json(e, RECORD), F.create_map(F.lit(""), e)))
 
 
 def present(record: Column, key: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerlake.functions.numbers import to_number
+
 
 def _score(entity: Column) -> Column:
     return entity[F.lit("sentiment_score")]
@@ -16,7 +18,7 @@ def scored_entities(entities: Column) -> Column:
 def score_is_bad(entities: Column) -> Column:
     """Whether some entity has the key with a null or non-numeric value."""
     return F.coalesce(
-        F.exists(scored_entities(entities), lambda e: _score(e).try_cast("double").isNull()),
+        F.exists(scored_entities(entities), lambda e: to_number(_score(e)).isNull()),
         F.lit(False),
     )
 
@@ -27,6 +29,6 @@ def article_sentiment(entities: Column) -> Column:
     Entities are not matched to any ticker: every scored entity counts.
     """
     scored = scored_entities(entities)
-    total = F.aggregate(scored, F.lit(0.0), lambda acc, e: acc + _score(e).try_cast("double"))
+    total = F.aggregate(scored, F.lit(0.0), lambda acc, e: acc + to_number(_score(e)))
     mean = F.coalesce(F.try_divide(total, F.size(scored).cast("double")), F.lit(0.0))
     return F.when(score_is_bad(entities), F.lit(None).cast("double")).otherwise(mean)

@@ -116,12 +116,6 @@ def first_per_url(df: DataFrame, partition: list[str], order: list[str]) -> Data
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("url").isNull() | (F.col("_n") == 1)).drop("_n")
 
 
-def dedup_articles(articles: DataFrame, order: DataFrame) -> DataFrame:
-    """Batch articles keeping each non-null url's first occurrence in (ticker_ord, page, pos) order."""
-    ranked = articles.join(order.withColumnRenamed("ticker", "symbol"), "symbol").withColumnRenamed("symbol", "ticker")
-    return first_per_url(ranked, [], ["ticker_ord", "page", "pos"])
-
-
 def claim_items(
     candidates: DataFrame,
     holder: list[str],

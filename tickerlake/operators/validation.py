@@ -90,8 +90,12 @@ def valid_insider(insider_feed: DataFrame) -> DataFrame:
 
 
 def scored_articles(articles: DataFrame) -> DataFrame:
-    """Add ``sentiment`` and ``rejected`` to articles that carry parsed ``entities``."""
-    return articles.withColumn("rejected", score_is_bad(F.col("entities"))).withColumn(
+    """Add ``sentiment`` and ``rejected`` to articles that carry parsed ``entities``.
+
+    An article is rejected for a bad score, or if it is no JSON object at all.
+    """
+    no_object = F.map_contains_key("art", F.lit(""))
+    return articles.withColumn("rejected", score_is_bad(F.col("entities")) | no_object).withColumn(
         "sentiment", sentiment_of(F.col("entities"))
     )
 

@@ -209,11 +209,12 @@ class LoadingRun:
 
     @cached_property
     def news_rows(self) -> DataFrame:
-        # Ids come from a checkpointed ranking, so news and sentiments written from
-        # this frame share them exactly.
-        return loading.link_sentiments(
+        # Written once and read back by both tables: an interrupted batch that is finished
+        # later, when newer pages have landed, still gives every article its own score.
+        path = self.wh.stage_output(self.batch_id, "article_rows", lambda: loading.link_sentiments(
             self.news_claims, self.stocks, self.max_ids["news"], self.max_ids["sentiments"]
-        )
+        ))
+        return self.spark.read.parquet(path)
 
     # ----- side outputs ------------------------------------------------------------------------
     def failed_payloads(self) -> DataFrame:

@@ -97,10 +97,24 @@ class Warehouse:
 
     def next_batch_id(self) -> int:
         pending = self.pending_batch()
-        if pending is not None:
-            return pending
-        done = self.committed_batches()
-        return (done[-1] + 1) if done else 1
+        return pending if pending is not None else self._unused_batch_id()
+
+    def _reserved(self) -> dict[str, int]:
+        """Batches that belong to a named piece of input, by its name."""
+        names = [n.rsplit("-b", 1) for n in fs.list_names(self.spark, f"{self.root}/_reserved") if "-b" in n]
+        return {label: int(batch) for label, batch in names}
+
+    def _unused_batch_id(self) -> int:
+        return max([0, *self.committed_batches(), *self._staged_batches(), *self._reserved().values()]) + 1
+
+    def reserve_batch(self, label: str) -> int | None:
+        """The batch for a named piece of input, the same on every call; None once it is committed."""
+        self._commits = None  # other runs may have committed meanwhile
+        batch_id = self._reserved().get(label)
+        if batch_id is None:
+            batch_id = self._unused_batch_id()
+            fs.write_text_atomically(self.spark, f"{self.root}/_reserved/{label}-b{batch_id}", label)
+        return None if batch_id in self.committed_batches() else batch_id
 
     def _attempts(self, batch_id: int, name: str) -> list[str]:
         prefix = f"b{batch_id:09d}-a"
@@ -149,16 +163,18 @@ class Warehouse:
             if n.split("-a")[0] in committed and fs.exists(self.spark, f"{folder}/{n}/_SUCCESS")
         ]
 
-    def pending_batch(self) -> int | None:
-        """A batch with staged outputs but no commit, left by an interrupted run."""
-        committed = set(self.committed_batches())
+    def _staged_batches(self) -> set[int]:
         staged = set()
         for name in schemas.STORED:
             for entry in fs.list_names(self.spark, f"{self.root}/{name}"):
                 if entry.startswith("b") and "-a" in entry:
                     staged.add(int(entry[1:].split("-a")[0]))
-        open_batches = sorted(staged - committed)
-        return open_batches[0] if open_batches else None
+        return staged
+
+    def pending_batch(self) -> int | None:
+        """A batch with staged outputs but no commit, left by an interrupted loading run."""
+        taken = {*self.committed_batches(), *self._reserved().values()}
+        return min(self._staged_batches() - taken, default=None)
 
     def commit(self, batch_id: int, paths: dict[str, str], known: dict[str, int] | None = None) -> dict[str, int]:
         """Make a batch's staged outputs visible together; returns rows added per table.
