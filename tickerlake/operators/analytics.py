@@ -48,6 +48,30 @@ def total_dividends(stocks: DataFrame, dividends: DataFrame) -> DataFrame:
     )
 
 
+def dividend_yield(stocks: DataFrame, stock_prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Dividends of the twelve months up to each ticker's latest close, in dollars and as a fraction of it.
+
+    A payout that several loads stored counts once. Tickers without a dated close are absent;
+    the yield is null if the close is zero.
+    """
+    latest = stock_prices.where("date is not null and close is not null").groupBy("stock_id").agg(
+        F.max_by(F.struct("date", "close"), F.struct("date", "price_id")).alias("last")
+    )
+    known = stocks.select("stock_id", "ticker").join(latest, "stock_id").select(
+        "stock_id", "ticker", F.col("last.date").alias("close_date"), F.col("last.close").alias("close")
+    )
+    payouts = dividends.where("date is not null and dividend is not null").select("stock_id", "date", "dividend").distinct()
+    paid = (
+        payouts.join(known.select("stock_id", "close_date"), "stock_id")
+        .where("date > close_date - 10000 and date <= close_date")
+        .groupBy("stock_id").agg((F.sum("dividend") / 100).alias("paid"))
+    )
+    total = F.coalesce("paid", F.lit(0.0))
+    return known.join(paid, "stock_id", "left").select(
+        "ticker", "close_date", "close", total.alias("dividends_12m"), F.try_divide(total, "close").alias("dividend_yield")
+    )
+
+
 def insider_counts(stocks: DataFrame, insider_transactions: DataFrame) -> DataFrame:
     """Stored insider rows per ticker (repeats included); tickers with none are absent."""
     per_stock = insider_transactions.groupBy("stock_id").agg(F.count("transaction_id").alias("n"))

@@ -55,6 +55,10 @@ def close_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.close_stats(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
 
 
+def dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dividend_yield(*(_stored(spark, folder, n) for n in ("stocks", "stock_prices", "dividends")))
+
+
 def total_dividends(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.total_dividends(_stored(spark, folder, "stocks"), _stored(spark, folder, "dividends"))
 
