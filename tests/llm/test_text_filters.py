@@ -45,6 +45,14 @@ def test_language_of_rows_that_were_not_learned(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_repeated_rows_do_not_change_what_is_learned(spark, labelled):
+    docs, labels = labelled
+    assert sorted(toxicity.fit(docs.union(docs), labels, 50)) == sorted(toxicity.fit(docs, labels, 50))
+    spoken = docs.selectExpr("doc_id", "text", "if(doc_id % 3 = 0, 'aa', 'bb') as lang")
+    once, twice = language_id.fit(spoken, 60), language_id.fit(spoken.union(spoken), 60)
+    assert once.languages == twice.languages and abs(once.weights - twice.weights).max() < 1e-6
+
+
 def test_codewords_differ_in_many_bits():
     codes = language_id.codewords(12)
     assert min((a != b).sum() for i, a in enumerate(codes) for b in codes[:i]) >= 8

@@ -80,14 +80,18 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
     languages are as well covered as common ones. Rows without text or language are left
     out; ``None`` is returned when nothing is left.
     """
-    turn = Window.partitionBy("lang").orderBy("position", "doc_id")
-    known = docs.where("text is not null and lang is not null and doc_id is not null")
-    picked = (
-        known.select("doc_id", "lang", F.xxhash64("doc_id").alias("position"))
-        .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= max_examples)
-        .orderBy("turn", "lang").limit(max_examples).select("doc_id", F.col("lang").alias("label"))
+    known = docs.where("text is not null and lang is not null and doc_id is not null").withColumnRenamed("lang", "label")
+    picked = known.groupBy("doc_id").agg(F.min("label").alias("label")).withColumn("position", F.xxhash64("doc_id"))
+    # Ranked within slices first, so that no task ranks a whole language: what is left of it is bounded.
+    for groups in (["label", F.pmod("position", F.lit(1024))], ["label"]):
+        turn = F.row_number().over(Window.partitionBy(*groups).orderBy("position", "doc_id"))
+        picked = picked.withColumn("turn", turn).where(F.col("turn") <= max_examples)
+    picked = picked.orderBy("turn", "label").limit(max_examples).select("doc_id", "label")
+    # A repeated id counts once, however many rows have it.
+    examples = (
+        known.select("doc_id", "label", "text").join(F.broadcast(picked), ["doc_id", "label"])
+        .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, parts = [], []
@@ -117,7 +121,7 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
         )
 
     schema = "languages array<string>, codes array<double>, center array<double>, weights array<double>, trust array<double>"
-    found = examples.select("text", "label").repartition(1).mapInArrow(learn, schema).collect()
+    found = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(learn, schema).collect()
     if not found:
         return None
     row, count = found[0], len(found[0].languages)

@@ -113,5 +113,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[
         .withColumn("position", F.xxhash64("doc_id"))
         .orderBy("position", "doc_id").limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    # A repeated id counts once, however many rows have it.
+    examples = (
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        .groupBy("doc_id", "label", "position").agg(F.min("text").alias("text"))
+    )
     return [(r.slot, r.weight) for r in train(examples).collect()]
