@@ -111,9 +111,14 @@ def new_articles(articles: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def first_per_url(df: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
-    """Keep the first row per non-null url within ``partition``; null urls all stay."""
-    w = Window.partitionBy(*partition, "url").orderBy(*order)
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("url").isNull() | (F.col("_n") == 1)).drop("_n")
+    """Keep the first row per non-null url within ``partition``; null urls all stay.
+
+    An article without a url is a group of its own, told apart by its place in the feed. So every
+    group keeps one row, which trims frequent urls inside each input partition before the shuffle.
+    """
+    own_place = F.when(F.col("url").isNull(), F.struct("ticker", *order))
+    w = Window.partitionBy(*partition, "url", own_place).orderBy(*order)
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def claim_items(

@@ -106,11 +106,11 @@ def article_sentiment(news_feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_rejects(dividend_feed: DataFrame, insider_feed: DataFrame, news_feed: DataFrame) -> DataFrame:
+def feed_rejects(dividend_feed: DataFrame, insider_feed: DataFrame, news_pages: DataFrame) -> DataFrame:
     """Quarantine rows for every record the loaders skip or reject, across the three JSON feeds."""
     dividends = dividend_records(dividend_feed).where(F.col("reason").isNotNull())
     insider = insider_records(insider_feed).where(F.col("reason").isNotNull())
-    news = scored_articles(feeds.news_articles(news_feed)).where("rejected").withColumn(
+    news = scored_articles(feeds.page_articles(news_pages)).where("rejected").withColumn(
         "reason", F.lit("null_score")
     ).withColumnRenamed("art", "rec")
 

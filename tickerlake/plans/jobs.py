@@ -193,7 +193,8 @@ def _json_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of dropped records; also written as a table in a new output folder."""
-    rejects = validation.feed_rejects(*_json_feeds(spark, folder))
+    dividends, insider, news = _json_feeds(spark, folder)
+    rejects = validation.feed_rejects(dividends, insider, feeds.news_pages(news))
     path = scratch_folder(spark, "rejects")
     rejects.write.parquet(path)
     return spark.read.parquet(path)
@@ -304,9 +305,8 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     wh.create_tables()
     rows = [
         (name, pos, field.name, field.dataType.simpleString())
-        for name, schema in schemas.STORED.items()
-        for pos, field in enumerate(schema.fields, start=1)
-        if wh.exists(name)
+        for name in schemas.STORED
+        for pos, field in enumerate(wh.found_schema(name).fields, start=1)
     ]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
@@ -379,7 +379,7 @@ def _outputs(spark: SparkSession) -> report.OutputFolder:
 
 def summary_report(spark: SparkSession, folder: str, generated_at: dt.datetime = DEFAULT_GENERATED_AT) -> DataFrame:
     out = _outputs(spark)
-    lines = report.report_lines(spark, report.Sections.compute(_tables(spark, folder)), generated_at)
+    lines = report.report_lines(spark, report.Sections.compute(_tables(spark, folder), reuse=True), generated_at)
     report.write_report(out, lines)
     return lines
 

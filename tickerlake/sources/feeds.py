@@ -144,12 +144,14 @@ def read_insider_feed(insider_feed: DataFrame) -> DataFrame:
 
 
 # ----- news ----------------------------------------------------------------------------------
-def news_pages(news_feed: DataFrame) -> DataFrame:
+def news_pages(news_feed: DataFrame, read_before: DataFrame | None = None) -> DataFrame:
     """The pages of each English fetch, flagged ``read`` for 1, 2, ... up to the first
     missing, failed or article-less page, and ``stop`` for the present page that ends it.
 
     Rows are clustered once by fetch; the copy removal and the running page check
     both reuse that partitioning. A fetch holds few pages, so groups stay small.
+    ``read_before(symbol, fetched_at, n_read)`` counts the pages of a fetch that were
+    read earlier and are not in the feed given here.
     """
     english = scope_news(news_feed).repartition("symbol", "fetched_at")
     pages = distinct_responses(english).select(
@@ -160,16 +162,21 @@ def news_pages(news_feed: DataFrame) -> DataFrame:
         failure_reason(F.col("status"), F.col("body")).alias("failure"),
         records_of(F.col("body"), "data").alias("articles"),
     )
+    if read_before is None:
+        pages = pages.withColumn("n_read", F.lit(0))
+    else:
+        pages = pages.join(read_before, ["symbol", "fetched_at"], "left").fillna(0, ["n_read"])
     usable = F.col("failure").isNull() & (F.coalesce(F.size("articles"), F.lit(0)) > 0)
     before = Window.partitionBy("symbol", "fetched_at").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     # Every earlier page 1 .. page-1 is present and usable.
-    reached = F.coalesce(F.sum(F.col("usable").cast("int")).over(before), F.lit(0)) == F.col("page") - 1
+    earlier = F.coalesce(F.sum(F.col("usable").cast("int")).over(before), F.lit(0)) + F.col("n_read")
+    reached = earlier == F.col("page") - 1
     return (
         pages.withColumn("usable", usable)
         .withColumn("reached", reached)
         .withColumn("read", F.col("usable") & F.col("reached"))
         .withColumn("stop", ~F.col("usable") & F.col("reached"))
-        .drop("reached")
+        .drop("reached", "n_read")
     )
 
 

@@ -23,10 +23,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerlake import schemas
 from tickerlake.sources import fs
-from tickerlake.sources.landed import read_stored_snapshot
+from tickerlake.sources.landed import read_stored_snapshot, table_path
 
 COMMIT_FIELDS = ["batch_id", "table_name", "path", "rows_added", "max_key"]
 
@@ -82,6 +83,12 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, parts)
 
+    def found_schema(self, name: str) -> StructType:
+        """The schema that a stored table's files carry; the table must exist."""
+        places = [table_path(self.snapshot, name)] if self.snapshot is not None else []
+        places += [f"{self.root}/{name}/created", *(r.path for r in self.commits() if r.table_name == name and r.path)]
+        return self.spark.read.parquet(next(p for p in places if fs.exists(self.spark, p))).schema
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in schemas.STORED}
 
