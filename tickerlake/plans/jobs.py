@@ -20,7 +20,7 @@ from tickerlake.operators import analytics, approx, loading, quality, validation
 from tickerlake.plans import ingest, report
 from tickerlake.session import apply_job_conf, scratch_folder
 from tickerlake.sources import feeds
-from tickerlake.sources.landed import read_landed, read_stored_snapshot
+from tickerlake.sources.landed import read_landed, read_parquet, table_path
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming import loaders
 
@@ -28,8 +28,8 @@ DEFAULT_GENERATED_AT = dt.datetime(2024, 12, 31, 18, 0, 0)
 
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    df = read_stored_snapshot(spark, folder, name)
-    return df if df is not None else spark.createDataFrame([], schemas.STORED[name])
+    """A stored table of the folder; it is an error if the folder lacks it."""
+    return read_parquet(spark, table_path(folder, name), schemas.STORED[name])
 
 
 def _landed(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from tickerlake.functions import key_to_date, number_text
 from tickerlake.operators import analytics
 from tickerlake.operators.ids import with_rank
 from tickerlake.sources import fs
+from tickerlake.sources.warehouse import Warehouse
 
 RULE = "=" * 50
 SECTION_TITLES = [
@@ -46,6 +47,11 @@ class StoredTables:
     insider_transactions: DataFrame
     sentiments: DataFrame
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "StoredTables":
+        """Everything that loading runs and streams have committed to a warehouse."""
+        return cls(*(warehouse.table(f.name) for f in fields(cls)))
+
 
 @dataclass
 class Sections:
