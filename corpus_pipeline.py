@@ -19,22 +19,27 @@ from tickerlake.llm import language_id, packing, personal_data, shingle_join, to
 from tickerlake.session import scratch_folder
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """The text next to the whole row, so that no column's name can clash with a result."""
-    return docs.select("text", F.struct("*").alias("row"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text next to a struct of all other columns, so that no column's name can clash with a result."""
+    return docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select("text", "row.*").select(*[f"`{c}`" for c in columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter, such as null and empty ones; fill in missing languages."""
-    found = language_id.identify(_whole_rows(docs), language_id.fit(docs), keep=("row",))
+    found = language_id.identify(_packed(docs), language_id.fit(docs), keep=("row", "text"))
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))).select("row.*")
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return _unpacked(kept.withColumn("row", filled), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity is 0.5 or more, as learned from the labelled ones."""
     weights = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score(_whole_rows(docs), weights, keep=("row",)).where("score < 0.5").select("row.*")
+    return _unpacked(toxicity.score(_packed(docs), weights, keep=("row", "text")).where("score < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    redacted = personal_data.redact(_whole_rows(docs))
-    return redacted.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    return _unpacked(personal_data.redact(_packed(docs)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -103,16 +103,19 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
         languages = sorted(set(names))
         codes = codewords(len(languages))
         x = np.concatenate(parts)
+        del parts  # as large as x
         center = x.mean(axis=0)
         x -= center
         target = codes[np.searchsorted(languages, names)].astype(np.float32)
-        # Regularised least squares for all bits at once, solved over the examples.
+        # Regularised least squares for all bits at once, solved over the examples. The ridge keeps
+        # the kernel well conditioned, so single precision is enough and halves the memory.
         kernel = x @ x.T
         kernel[np.diag_indices_from(kernel)] += ridge
-        dual = np.linalg.solve(kernel.astype(np.float64), target)
+        inverse = np.linalg.inv(kernel)
+        del kernel
+        dual = inverse @ target
         # Errors of each example when it is left out, from the same solution.
-        inverse = np.diag(np.linalg.inv(kernel.astype(np.float64)))[:, None]
-        right = np.sign(target - dual / inverse) == target
+        right = np.sign(target - dual / np.diag(inverse)[:, None]) == target
         trust = np.clip(right.mean(axis=0) * 2 - 1, 0.01, 1)
         packed = [languages, codes.ravel(), center, (x.T @ dual).ravel(), trust]
         yield pa.record_batch(
