@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import analytics, approx, loading, quality, validation
+from tickerlake.operators import analytics, approx, articles, loading, quality, repair, validation
 from tickerlake.plans import ingest, report
 from tickerlake.session import apply_job_conf, scratch_folder
 from tickerlake.sources import feeds
@@ -405,6 +405,73 @@ def report_and_charts(spark: SparkSession, folder: str, generated_at: dt.datetim
     return report.report_and_charts(spark, _tables(spark, folder), out, generated_at)
 
 
+def load_and_report(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS, as_of=loading.DEFAULT_AS_OF,
+                    generated_at: dt.datetime = DEFAULT_GENERATED_AT, report_folder: str | None = None) -> DataFrame:
+    """The daily run: load every feed, then write the report and charts of what is stored now.
+
+    The outputs go to ``report_folder``, or a new scratch folder. Returns one overview row per ticker.
+    """
+    run = _run(spark, folder, max_rows, as_of)
+    run.run()
+    t = report.StoredTables.of(run.wh)
+    out = report.OutputFolder(spark, report_folder) if report_folder else _outputs(spark)
+    report.report_and_charts(spark, t, out, generated_at)
+    return analytics.ticker_overview(t.stocks, t.stock_prices, t.dividends, t.insider_transactions, t.sentiments)
+
+
+# ----- news about companies ---------------------------------------------------------------------------
+def mention_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    return articles.mention_sentiment(_landed(spark, folder, "news_feed"))
+
+
+def news_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    return articles.news_price_reaction(
+        _stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"), _landed(spark, folder, "news_feed")
+    )
+
+
+def monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    stored = [_stored(spark, folder, n) for n in ("stocks", "stock_prices", "dividends", "insider_transactions")]
+    return articles.monthly_panel(*stored, _landed(spark, folder, "news_feed"))
+
+
+# ----- corrections of stored tables --------------------------------------------------------------------
+def refresh_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Correct stored bars with the newest landed values; returns the bars that changed.
+
+    The whole corrected table is written to ``<target>/stock_prices.parquet`` (a new scratch
+    folder by default); the given one stays as it is.
+    """
+    apply_job_conf(spark)
+    target = target or scratch_folder(spark, "refreshed")
+    prices = _stored(spark, folder, "stock_prices")
+    changes = scratch_folder(spark, "changed-bars")
+    repair.refreshed_bars(_stored(spark, folder, "stocks"), _landed(spark, folder, "price_feed"), prices).write.parquet(changes)
+    changed = spark.read.parquet(changes)
+    repair.with_refreshed(prices, changed).write.parquet(table_path(target, "stock_prices"))
+    return changed
+
+
+def repair_stored_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Remove repeats and orphans from the stored tables; returns the rows removed.
+
+    All six tables are written to ``target`` (a new scratch folder by default), which every job
+    can then read as its folder of stored tables; the given ones stay as they are.
+    """
+    apply_job_conf(spark)
+    target = target or scratch_folder(spark, "repaired")
+    tables = {name: _stored(spark, folder, name) for name in schemas.STORED}
+    listed = scratch_folder(spark, "removed-rows")
+    repair.rows_to_remove(tables).write.parquet(listed)
+    removed = spark.read.parquet(listed)
+    for name, rows in tables.items():
+        repair.without_rows(rows, name, removed).write.parquet(table_path(target, name))
+    return removed
+
+
 # ----- streams ---------------------------------------------------------------------------------------
 def _stream(spark: SparkSession, folder: str, feed: str, loader: loaders.EpochLoader, schema: str) -> DataFrame:
     loader.wh.create_tables()
