@@ -80,3 +80,13 @@ def test_ticker_overview_defaults(tables):
     got = by_ticker(analytics.ticker_overview(stocks, prices, dividends, insider, sentiments))
     assert got["CCC"].n_bars == 0 and got["CCC"].total_dividends == 0.0 and got["CCC"].avg_sentiment is None
     assert got["BBB"].total_transactions == 0 and got["AAA"].n_bars == 8
+
+
+def test_windows_across_blocks_of_bars(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "_BLOCK_BARS", 8)
+    stocks = spark.createDataFrame([(1, "AAA")], "stock_id long, ticker string")
+    prices = spark.range(40).selectExpr("id as price_id", "1L as stock_id", "cast(20240101 + id div 2 as int) as date", "double(id * id) as close")
+    means = {r.price_id: r["7_day_avg"] for r in analytics.moving_average(stocks, prices).collect()}
+    assert means == {i: None if i < 6 else sum(j * j for j in range(i - 6, i + 1)) / 7 for i in range(40)}
+    before = {r.price_id: r.prev_close for r in analytics.price_returns(stocks, prices).collect()}
+    assert before == {i: float((i - 1) ** 2) if i else None for i in range(40)}

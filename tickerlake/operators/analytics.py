@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import cents_to_dollars, round_half_up
 
 _LAST_DAY = 2**31 - 1  # sorts missing dates after every real one
+_BLOCK_BARS = 4096
 
 
 def with_ticker(fact: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -187,57 +188,44 @@ def bar_positions(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
     ).drop("start", "day")
 
 
+def _trailing(placed: DataFrame, reach: int, values) -> DataFrame:
+    """Add columns computed from each bar and the ``reach`` bars before it.
+
+    ``values(window)`` gives the columns by name for a window ordered by position. A ticker's
+    bars are cut into blocks of some thousand positions, each block also gets copies of the
+    last ``reach`` bars before it, and every block is an ordinary window: a ticker with any
+    number of bars spreads over the cluster, and few bars travel twice.
+    """
+    size = max(_BLOCK_BARS, reach)
+    block = F.floor(F.col("position") / size)
+    last_bars = F.col("position") % size >= size - reach
+    blocks = placed.withColumn("block", F.explode(F.when(last_bars, F.array(block, block + 1)).otherwise(F.array(block))))
+    window = Window.partitionBy("ticker", "block").orderBy("position")
+    return blocks.withColumns(values(window)).where(F.col("block") == block).drop("block")
+
+
 def moving_average(stocks: DataFrame, stock_prices: DataFrame, window: int = 7) -> DataFrame:
     """Trailing mean of ``window`` bars per ticker, in (date, price_id) order.
 
-    Null for a ticker's first ``window - 1`` bars and whenever a close in the
-    frame is null. A plain window partitioned by ticker would put a hot ticker in
-    one task, so each bar is sent to the frames of itself and the next
-    ``window - 1`` positions (see ``bar_positions``), and frames are summed by
-    (ticker, position), which spreads evenly over the cluster and combines map-side.
+    Null for a ticker's first ``window - 1`` bars and whenever a close in the frame is null.
     """
-    placed = bar_positions(stocks, stock_prices)
-    spread = placed.select(
-        "ticker",
-        "price_id",
-        "date",
-        "close",
-        F.explode(F.sequence(F.col("position"), F.col("position") + (window - 1))).alias("frame"),
-        F.col("position"),
-    )
-    own = F.col("frame") == F.col("position")
-    frames = spread.groupBy("ticker", "frame").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("close").alias("n_values"),
-        F.sum("close").alias("total"),
-        F.max(F.when(own, F.col("price_id"))).alias("price_id"),
-        F.max(F.when(own, F.col("date"))).alias("date"),
-        F.max(F.when(own, F.col("close"))).alias("close"),
-    )
-    full = (F.col("n_rows") == window) & (F.col("n_values") == window)
-    return frames.where(F.col("price_id").isNotNull()).select(
-        "ticker",
-        "price_id",
-        "date",
-        "close",
-        F.when(full, F.col("total") / window).alias(f"{window}_day_avg"),
+    def mean(ordered) -> dict:
+        frame = ordered.rowsBetween(1 - window, 0)
+        return {"mean": F.when(F.count("close").over(frame) == window, F.sum("close").over(frame) / window)}
+
+    return _trailing(bar_positions(stocks, stock_prices), window - 1, mean).select(
+        "ticker", "price_id", "date", "close", F.col("mean").alias(f"{window}_day_avg")
     )
 
 
 def price_returns(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Close-to-close return of every stored bar against the ticker's previous bar.
 
-    The previous bar is found by an equi-join on (ticker, position - 1), which
-    spreads evenly however many bars one ticker holds. The return is null for a
-    ticker's first bar and when either close is null or the previous close is 0.
+    Null for a ticker's first bar and when either close is null or the previous close is 0.
     """
-    placed = bar_positions(stocks, stock_prices)
-    previous = placed.select(
-        "ticker", (F.col("position") + 1).alias("position"), F.col("close").alias("prev_close")
-    )
-    joined = placed.join(previous, ["ticker", "position"], "left")
+    placed = _trailing(bar_positions(stocks, stock_prices), 1, lambda w: {"prev_close": F.lag("close").over(w)})
     change = F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1)
-    return joined.select("ticker", "price_id", "date", "close", "prev_close", change.alias("daily_return"))
+    return placed.select("ticker", "price_id", "date", "close", "prev_close", change.alias("daily_return"))
 
 
 def price_return_extremes(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame:
