@@ -4,7 +4,7 @@ Layout under ``root``::
 
     <table>/created/            empty Parquet file carrying the schema (create_tables)
     <table>/b<batch>-a<try>/    rows a batch appended (one folder per write attempt)
-    _commits/b<batch>.json      one record per table the batch wrote: path, row count, largest key
+    _commits/b<batch>.json      what the batch wrote: path, row count and largest key per table; paths of side outputs
     _snapshot_keys.json         largest keys of the snapshot tables, recorded on first use
 
 A batch's folders become visible to readers only when its commit file is
@@ -37,22 +37,27 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot = snapshot
-        self._commits: list | None = None
+        self._commit_files: dict[str, dict] = {}  # by file name; a published file never changes
+        self._listed = False
+        self._staged_outputs: dict[int, dict[str, str]] = {}
 
     # ----- commits -------------------------------------------------------------------------
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
+    def _published(self) -> list[dict]:
+        """The content of all commit files, oldest batch first; each file is read once."""
+        if not self._listed:
+            for name in fs.list_names(self.spark, self._commit_dir()):
+                if name.endswith(".json") and name not in self._commit_files:
+                    self._commit_files[name] = json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
+            self._listed = True
+        return [self._commit_files[name] for name in sorted(self._commit_files)]
+
     def commits(self) -> list:
         """Committed (batch_id, table_name, path, rows_added, max_key) records; a small metadata list."""
-        if self._commits is None:
-            rows = []
-            for name in fs.list_names(self.spark, self._commit_dir()):
-                if name.endswith(".json"):
-                    text = fs.read_text(self.spark, f"{self._commit_dir()}/{name}")
-                    rows += [Row(**r) for r in json.loads(text)]
-            self._commits = sorted(rows, key=lambda r: (r.batch_id, r.table_name))
-        return self._commits
+        rows = [Row(**r) for published in self._published() for r in published["tables"]]
+        return sorted(rows, key=lambda r: (r.batch_id, r.table_name))
 
     def committed_batches(self) -> list[int]:
         return sorted({r.batch_id for r in self.commits()})
@@ -116,7 +121,7 @@ class Warehouse:
 
     def reserve_batch(self, label: str) -> int | None:
         """The batch for a named piece of input, the same on every call; None once it is committed."""
-        self._commits = None  # other runs may have committed meanwhile
+        self._listed = False  # other runs may have committed meanwhile
         batch_id = self._reserved().get(label)
         if batch_id is None:
             batch_id = self._unused_batch_id()
@@ -154,21 +159,16 @@ class Warehouse:
         folder = f"{self.root}/_outputs/{name}"
         prefix = f"b{batch_id:09d}-a"
         attempts = [n for n in fs.list_names(self.spark, folder) if n.startswith(prefix)]
-        for attempt in attempts:
-            if fs.exists(self.spark, f"{folder}/{attempt}/_SUCCESS"):
-                return f"{folder}/{attempt}"
-        path = f"{folder}/{prefix}{len(attempts) + 1}"
-        make_rows().write.parquet(path)
+        path = next((f"{folder}/{n}" for n in attempts if fs.exists(self.spark, f"{folder}/{n}/_SUCCESS")), None)
+        if path is None:
+            path = f"{folder}/{prefix}{len(attempts) + 1}"
+            make_rows().write.parquet(path)
+        self._staged_outputs.setdefault(batch_id, {})[name] = path
         return path
 
     def outputs(self, name: str) -> list[str]:
-        """Complete side-output folders of committed batches."""
-        folder = f"{self.root}/_outputs/{name}"
-        committed = {f"b{b:09d}" for b in self.committed_batches()}
-        return [
-            f"{folder}/{n}" for n in fs.list_names(self.spark, folder)
-            if n.split("-a")[0] in committed and fs.exists(self.spark, f"{folder}/{n}/_SUCCESS")
-        ]
+        """The folders of a side output that committed batches wrote, as their commit files name them."""
+        return [published["outputs"][name] for published in self._published() if name in published["outputs"]]
 
     def _staged_batches(self) -> set[int]:
         staged = set()
@@ -207,9 +207,9 @@ class Warehouse:
         rows = [(batch_id, name, path, counts[name], top[name]) for name, path in paths.items()]
         rows.append((batch_id, "_batch", "", 0, None))  # marks the batch even when it wrote no table
         records = [dict(zip(COMMIT_FIELDS, r)) for r in rows]
-        fs.write_text_atomically(self.spark, f"{self._commit_dir()}/b{batch_id:09d}.json", json.dumps(records))
-        if self._commits is not None:
-            self._commits = sorted(self._commits + [Row(**r) for r in records], key=lambda r: (r.batch_id, r.table_name))
+        name, published = f"b{batch_id:09d}.json", {"tables": records, "outputs": self._staged_outputs.pop(batch_id, {})}
+        fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{name}", json.dumps(published))
+        self._commit_files[name] = published
         return counts
 
     def _snapshot_max_ids(self) -> dict[str, int]:
