@@ -81,6 +81,18 @@ def test_odd_pages(spark):
     assert len(got) == len(pages) and all(r.text is not None for r in got)
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>A title</title><meta charset=utf-8><body>",
+    "<head><title>A title</title><link rel=icon href=x>",
+    "<head><script>for (i = 0; i<n; i++) {} // don't</script></head><body>",
+    "<head><STYLE>a<b { } /* don't */</STYLE><body>",
+    "<head></head><body><template><script>i<n; // don't</script></template>",
+])
+def test_text_after_any_head(head):
+    page = page_text.Page(f"<html>{head}<p>It's the first.</p><p>It's the last.</p></html>")
+    assert [t for t in page.text if t] == ["It's the first.", "It's the last."]
+
+
 @needs_files
 def test_pipeline_on_odd_rows(spark, tmp_path):
     # Made-up documents; the contact is invented.

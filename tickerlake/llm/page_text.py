@@ -25,9 +25,10 @@ from tickerlake.llm.text import with_kept
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# Elements whose content is no text of the page.
-_SILENT = frozenset("script style noscript template iframe svg canvas object head title select textarea button".split())
+# Elements whose content is no text of the page. The head is not among them: its end tag may be left out, and all it can hold is silent or void.
+_SILENT = frozenset("script style noscript template iframe svg canvas object title select textarea button".split())
 _RAW = frozenset("script style textarea title".split())  # their content holds no tags
+_RAW_ENDS = {name: re.compile(f"</{name}", re.I | re.A) for name in _RAW}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
@@ -53,7 +54,7 @@ class Page:
         self._read(source)
 
     def _read(self, source: str) -> None:
-        at, silent, lower = 0, None, None
+        at, silent = 0, None
         while True:
             found = _TAG.search(source, at)
             if silent is None:
@@ -65,17 +66,18 @@ class Page:
             if not name:
                 continue
             name = name.lower()
+            if name in _RAW and not close and not (silent and silent[0] == "svg"):  # tags in drawings are never raw
+                end = _RAW_ENDS[name].search(source, at)
+                at = end.start() if end else len(source)
             if silent is not None:
                 depth = silent[1] + (0 if name != silent[0] else -1 if close else 1)
                 silent = (silent[0], depth) if depth else None
             elif close:
                 self._close(name)
             elif name in _SILENT:
-                if name in _RAW:
-                    lower = lower or source.lower()
-                    end = lower.find(f"</{name}", at) if len(lower) == len(source) else source.find(f"</{name}", at)
-                    at = end if end >= 0 else len(source)
                 silent = None if attributes.endswith("/") else (name, 1)
+            elif name == "head":
+                continue
             elif name in _VOID:
                 self._run.append(" ")
                 if name == "hr":
