@@ -79,3 +79,13 @@ def test_personal_data(spark):
     redacted = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
     assert redacted[1] == "write to [EMAIL] or [PHONE], not 300.1.1.1 but [IP]"
     assert {i: redacted[i] for i, _ in ODD} == dict(ODD)
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # The usual examples with valid check digits, and one of a made-up country; no real accounts.
+    german, british, other = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "ZZ33 1234 5678 9012 345"
+    texts = [f"{german} BIC: COBADEFFXXX", f"{british} 12 LONDON", f"XY12 {german} 7", f"{german} {british}", f"{other}.", f"{german}1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.spans if s.kind == "iban"] for r in personal_data.find_spans(docs).collect()}
+    assert got == {0: [german], 1: [british], 2: [german], 3: [german, british], 4: [other], 5: []}
+    assert personal_data.redact(docs.where("doc_id = 0")).first().text == "[IBAN] BIC: COBADEFFXXX"
