@@ -43,9 +43,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones; of rows with one id, one."""
-    first = shingle_join.similar_texts(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Drop documents whose text is a near copy of one that stays, which is the one with the smallest id where it can be.
+
+    Only texts count: rows without an id, and different texts with the same id, are documents like all others.
+    """
+    path = scratch_folder(spark, "numbered")
+    # Written once, as the numbers would change if the rows were dealt anew.
+    _packed(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    kept = shingle_join.distinct_texts(numbered, "number", "row.doc_id")
+    return _unpacked(numbered.join(kept, "number", "left_semi"), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

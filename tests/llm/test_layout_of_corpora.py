@@ -111,3 +111,12 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
     assert set(found) == {1, 5, *range(20, 80, 2)}
     assert "[EMAIL]" in found[5].text and found[5].score == 9
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(found)
+
+
+def test_different_texts_stay_whatever_their_ids(spark, tmp_path):
+    texts = [" ".join(f"{c}{k}" for k in range(30)) for c in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4] + " more"), (None, texts[4]), (3, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:5], rows[7]], key=str)

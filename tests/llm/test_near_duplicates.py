@@ -67,6 +67,19 @@ def test_text_groups_equal_brute_force(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_rows_go_only_for_a_similar_one_that_stays(spark):
+    # A text that changes by two words at a time, so that its ends have nothing in common; with copies, and empty texts.
+    rows = [(i, " ".join(f"w{k}" for k in range(2 * i, 2 * i + 60))) for i in range(12)]
+    rows += [(100 + i, rows[i][1].upper()) for i in range(0, 12, 3)] + [(200, None), (201, "")]
+    docs = spark.createDataFrame([(i, t, i) for i, t in rows], "id long, text string, first long")
+    kept = [r.id for r in shingle_join.distinct_texts(docs, "id", "first").collect()]
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t in rows for w in [(t or "").lower().split()]}
+    near = lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    assert len(set(kept)) == len(kept) and {0, 200, 201} <= set(kept)
+    assert not any(near(a, b) for a in kept for b in kept if a < b)
+    assert all(any(near(i, k) for k in kept) for i in sets if i not in kept)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in linking.components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}

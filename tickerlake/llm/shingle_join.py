@@ -156,14 +156,11 @@ def _open_pairs(table: pa.Table, begin: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
-def similar_texts(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
-    """``ident`` (a long), ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row.
-
-    Words are separated by white space and compared without regard to ASCII capitals. Null
-    and empty texts have no shingles and link with nothing. Equal sets are one set.
+def _linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For every text ``(id, text)`` its ``size``, the smallest id with an equal set, ``node``, and the smallest linked one,
+    ``component``, both null for sets without shingles; and enough links ``(a, b)`` between nodes to connect all components.
     """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text"))
+    checkpoint_root(texts.sparkSession)
     sets = texts.mapInArrow(_describe, "id long, size long, one long, two long, sketch binary, signatures array<long>").checkpoint()
     same = sets.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("node"))
     nodes = sets.join(same.select(F.col("node").alias("id")), "id", "left_semi")
@@ -182,9 +179,48 @@ def similar_texts(docs: DataFrame, ident: str = "doc_id", text: str = "text") ->
     blocks_left = pair_blocks(known, "signature", "node", worth=F.min("component") != F.max("component"))
     blocks_left = blocks_left.join(nodes.select(F.col("id").alias("node"), "size", "sketch"), "node")
     pairs = map_groups(blocks_left, "block", _open_pairs, "a long, b long").distinct().checkpoint()
-    links = links.union(_similar(texts, pairs))
+    links = links.union(_similar(texts, pairs)).checkpoint()
     reached = components(links, "a", "b")
 
-    whole = same.join(reached, "node", "left").select("size", "one", "two", F.coalesce("component", "node").alias("component_id"))
-    return sets.drop("sketch", "signatures").join(whole, ["size", "one", "two"], "left").select(
-        F.col("id").alias(ident), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    whole = same.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets.drop("sketch", "signatures").join(whole, ["size", "one", "two"], "left").select("id", "size", "node", "component"), links
+
+
+def similar_texts(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
+    """``ident`` (a long), ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row.
+
+    Words are separated by white space and compared without regard to ASCII capitals. Null
+    and empty texts have no shingles and link with nothing. Equal sets are one set.
+    """
+    sets, _ = _linked(docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")))
+    return sets.select(F.col("id").alias(ident), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def distinct_texts(docs: DataFrame, ident: str, first: str, text: str = "text") -> DataFrame:
+    """The ``ident`` (a unique long) of rows to keep: no two are similar, and every other row is similar to one of them.
+
+    Of every component the row with the smallest ``first`` stays, and only the rows similar to it go: a chain of links can
+    end far from where it begins. The rows between are linked anew without them, until none is left. From then on
+    the row that stays is drawn by a hash, so that a long chain falls into many parts at once.
+    """
+    rows = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text"), F.struct(
+        F.col(first).isNull().alias("none"), F.col(first).alias("first"), F.col(ident).cast("long").alias("id")).alias("rank"))
+    kept = None
+    while True:
+        texts = rows.select("id", "text")
+        sets, links = _linked(texts)
+        sets = sets.checkpoint()
+        heads = sets.where("size > 0").join(rows.select("id", "rank"), "id").groupBy("component", "node").agg(F.min("rank").alias("rank"))
+        heads = heads.checkpoint()
+        leads = heads.groupBy("component").agg(F.min_by("node", "rank").alias("lead"), F.min("rank").alias("best"))
+        stay = leads.select(F.col("best.id").alias(ident)).union(sets.where("size = 0").select("id")).checkpoint()
+        kept = stay if kept is None else kept.union(stay)
+        pairs = heads.join(leads.select("component", "lead"), "component").where("node <> lead").select(
+            F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"), F.col("rank.id").alias("id")).checkpoint()
+        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        unsure = pairs.join(links, ["a", "b"], "left_anti").checkpoint()
+        left = unsure.join(_similar(texts, unsure.select("a", "b")), ["a", "b"], "left_anti").select("id").checkpoint()
+        if left.isEmpty():
+            return kept
+        rows = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")).join(left, "id", "left_semi").withColumn(
+            "rank", F.struct(F.xxhash64("id").alias("first"), "id"))
