@@ -29,16 +29,24 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, such as null and empty ones; fill in missing languages."""
-    found = language_id.identify(_packed(docs), language_id.fit(docs), keep=("row", "text"))
+    """Drop documents without any letter, such as null and empty ones; fill in missing languages.
+
+    Without a single document to learn languages from, the missing ones stay null.
+    """
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(_packed(docs), model, keep=("row", "text"))
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return _unpacked(kept.withColumn("row", filled), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose toxicity is 0.5 or more, as learned from the labelled ones."""
+    """Drop documents whose toxicity is 0.5 or more, as learned from the labelled ones; without any of those, keep all."""
     weights = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if not weights:
+        return docs
     return _unpacked(toxicity.score(_packed(docs), weights, keep=("row", "text")).where("score < 0.5"), docs.columns)
 
 

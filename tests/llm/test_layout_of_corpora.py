@@ -120,3 +120,12 @@ def test_different_texts_stay_whatever_their_ids(spark, tmp_path):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:5], rows[7]], key=str)
+
+
+def test_documents_stay_without_languages_and_labels_to_learn_from(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "слова", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, None), (77, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    lettered = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, lettered.collect())) == rows[:2]
+    assert corpus_pipeline.drop_toxic(spark, lettered, str(tmp_path)).count() == 2

@@ -37,7 +37,7 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
     """Weights ``(slot, weight)`` learned from ``(text, label)`` rows, label 0 or 1.
 
     The rows are learned one after another in one task: pass a sample of bounded size, in
-    a column ``position`` that fixes their order. Slot -1 is the bias.
+    a column ``position`` that fixes their order. Slot -1 is the bias. Without rows there are no weights.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +51,8 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
                 for i in range(len(block.offsets) - 1):
                     own = np.unique(slots[order[cut[i] : cut[i + 1]]]).astype(np.int32)
                     seen.append((own, float(labels[block.first + i])))
+        if not seen:
+            return
         z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
         def weights(zi, ni, index):
@@ -105,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[
     """Learn from at most ``max_examples`` documents of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks.
 
     The sample is the rows with the smallest hashes of their id; rows without a label are
-    left out. Without any labelled row every score is 0.5.
+    left out. Without any labelled row there are no weights, with which every score is 0.5.
     """
     picked = (
         labels.where("toxic is not null and doc_id is not null")
