@@ -1,20 +1,23 @@
 """Entry points ``(spark, folder)`` that apply the corpus operations to a folder's tables.
 
 ``folder`` holds ``documents(doc_id, text, lang, source)``, ``labels(doc_id, toxic)``,
-``embeddings(vec_id, embedding, label)`` and ``pages(page_id, url, html)`` as
-``<name>.parquet``. Every job covers its whole table.
+``embeddings(vec_id, embedding, label)``, ``pages(page_id, url, html)`` and
+``benchmark(item_id, text)`` as ``<name>.parquet``. Every job covers its whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
-    graph_search, lattice_dedup, language_id, packing, page_text, personal_data, piece_sampling, sharding, shingle_join, toxicity,
+    decontamination, fill_in_middle, graph_search, lattice_dedup, language_id, packing, page_text, personal_data, piece_sampling,
+    sharding, shingle_join, toxicity, vector_codes,
 )
+from tickerlake.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +112,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = page_text.extract(_table(spark, folder, "pages"), page_text.train(), keep=("page_id", "url"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items, and which items these are."""
+    found = decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=("doc_id",))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest",
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 one-byte codes, with its error and that of all vectors of its label."""
+    rows = _table(spark, folder, "embeddings")
+    books = vector_codes.train(rows, "vec_id", "embedding")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    checkpoint_root(spark)
+    coded = vector_codes.encode(rows, "embedding", books, keep=("vec_id", "label")).checkpoint()
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example or plain, with a digest of the text that is restored from it."""
+    made = fill_in_middle.transform(_table(spark, folder, "documents"), keep=("doc_id",))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -70,17 +70,25 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of a block, and where each text's words begin.
-
-    The second array has one entry more than the block has texts: the words of text ``i``
-    are ``hashes[begin[i]:begin[i + 1]]``. A word's hash depends on its bytes only.
+class Words(NamedTuple):
+    """The words of a block: hashes of their lower-cased bytes, where each begins and ends in ``data``,
+    and where each text's words begin: those of text ``i`` are ``begin[i]`` to ``begin[i + 1]`` - 1.
     """
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    begin: np.ndarray
+
+
+def words(block: Block, between: np.ndarray = SPACE) -> Words:
+    """The words of a block, which are separated by the bytes that ``between`` marks."""
     data, offsets = block.data, block.offsets
     n = len(data)
     if not n:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    solid = ~SPACE[data]
+        none = np.empty(0, np.int64)
+        return Words(np.empty(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
+    solid = ~between[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.empty(n, bool)
@@ -95,7 +103,13 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+
+
+def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of a block, and where each text's words begin, as in ``Words``."""
+    found = words(block)
+    return found.hashes, found.begin
 
 
 def with_kept(rows: DataFrame, keep: Iterable[str], made: str) -> tuple[list[str], StructType]:
