@@ -239,7 +239,7 @@ def fetch_articles(pages):
 
 def news_fetches(folder, latest_only):
     order = watch_order(folder)
-    pages = [p for p in json_responses(folder, "news_feed") if p["symbol"] in order]
+    pages = [p for p in json_responses(folder, "news_feed") if p["symbol"] in order and p["language"] == "en"]
     if latest_only:
         latest = {}
         for p in pages:
@@ -247,8 +247,7 @@ def news_fetches(folder, latest_only):
         pages = [p for p in pages if latest[p["symbol"]] == utc(p["fetched_at"])]
     fetches = defaultdict(list)
     for p in pages:
-        if p["language"] == "en":
-            fetches[(p["symbol"], utc(p["fetched_at"]))].append(p)
+        fetches[(p["symbol"], utc(p["fetched_at"]))].append(p)
     return fetches, order
 
 

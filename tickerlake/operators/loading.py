@@ -16,6 +16,7 @@ from tickerlake.sources import feeds
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 LOOKBACK_MONTHS = 6
+BROADCAST_SYMBOLS = 500_000  # rows of a ticker and a time, about 20 MB
 
 
 # ----- tickers --------------------------------------------------------------------------------
@@ -210,5 +211,15 @@ def first_n_per_ticker(valid_dividend_rows: DataFrame, valid_insider_rows: DataF
 
 
 def batch_responses(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The responses one loading run reads: watched symbols, each at its latest fetch."""
-    return feeds.latest_fetch(feeds.watched(feed, watchlist))
+    """The responses one loading run reads: watched symbols, each at its latest fetch.
+
+    The latest fetches are found first, from two columns of the feed, and written as a summary of one small row
+    per symbol. Its range of times reaches the feed's scan, which skips files of older fetches, and the summary is
+    sent to the scan's tasks, so the feed itself is not shuffled. Only a summary of too many symbols is joined by a shuffle.
+    """
+    checkpoint_root(feed.sparkSession)
+    latest = feeds.watched(feed, watchlist).groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at")).checkpoint()
+    time = F.unix_micros("fetched_at")
+    symbols, first, last = latest.agg(F.count(F.lit(1)), F.min(time), F.max(time)).first()
+    recent = feed.where(F.col("fetched_at").between(*(F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))))
+    return recent.join(F.broadcast(latest) if symbols <= BROADCAST_SYMBOLS else latest, ["symbol", "fetched_at"], "left_semi")

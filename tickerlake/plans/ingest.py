@@ -24,13 +24,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import loading, validation
+from tickerlake.operators import loading, replay, validation
 from tickerlake.operators.ids import assign_ids
 from tickerlake.session import checkpoint_root
 from tickerlake.sources import feeds
@@ -89,6 +87,11 @@ class LoadingRun:
     def _batch(self, feed: DataFrame) -> DataFrame:
         return loading.batch_responses(feed, self.inputs.watchlist)
 
+    @cached_property
+    def record_responses(self) -> dict[str, DataFrame]:
+        """The dividend and insider responses that this run reads."""
+        return {"dividends": self._batch(self.inputs.dividend_feed), "insider": self._batch(self.inputs.insider_feed)}
+
     @cached_property
     def new_stocks(self) -> DataFrame:
         return loading.new_tickers(self.inputs.watchlist, self.wh.table("stocks"), self.max_ids["stocks"])
@@ -149,11 +152,11 @@ class LoadingRun:
     # ----- dividends and insider trades --------------------------------------------------------
     @cached_property
     def dividend_records(self) -> DataFrame:
-        return self._with_order(validation.dividend_records(self._batch(self.inputs.dividend_feed))).checkpoint()
+        return self._with_order(validation.dividend_records(self.record_responses["dividends"])).checkpoint()
 
     @cached_property
     def insider_records(self) -> DataFrame:
-        return self._with_order(validation.insider_records(self._batch(self.inputs.insider_feed))).checkpoint()
+        return self._with_order(validation.insider_records(self.record_responses["insider"])).checkpoint()
 
     def _capped_records(self, records: DataFrame, table: str, key: str) -> DataFrame:
         valid = records.where(F.col("reason").isNull())
@@ -180,9 +183,8 @@ class LoadingRun:
     # ----- news --------------------------------------------------------------------------------
     @cached_property
     def news_pages(self) -> DataFrame:
-        """English pages of each watched symbol's latest fetch, with read and stop flags."""
-        latest = self._batch(self.inputs.news_feed)
-        return feeds.news_pages(feeds.scope_news(latest))
+        """Pages of each watched symbol's latest English fetch, with read and stop flags."""
+        return feeds.news_pages(self._batch(feeds.scope_news(self.inputs.news_feed)))
 
     @cached_property
     def news_articles(self) -> DataFrame:
@@ -221,10 +223,10 @@ class LoadingRun:
         """Failed responses this run read: record feeds' latest responses, and the news page
         that ended a fetch's reading."""
         record_feeds = [
-            feeds.response_status(feeds.distinct_responses(self._batch(df)))
+            feeds.response_status(feeds.distinct_responses(df))
             .where(F.col("failure").isNotNull())
             .select(F.lit(name).alias("feed"), "symbol", "fetched_at", "page", "status", F.col("failure").alias("reason"))
-            for name, df in (("dividends", self.inputs.dividend_feed), ("insider", self.inputs.insider_feed))
+            for name, df in self.record_responses.items()
         ]
         news = self.news_pages.where(F.col("stop") & F.col("failure").isNotNull()).select(
             F.lit("news").alias("feed"), "symbol", "fetched_at", "page", "status", F.col("failure").alias("reason")
@@ -371,39 +373,6 @@ def ingest_all(
     return LoadingRun(warehouse, inputs, max_rows, as_of).run()
 
 
-BACKFILL_COLUMNS = ["stock_id", "symbol", "ts", "fetched_at", "day", "open", "close", "high", "low", "ticker_ord"]
-_BACKFILL_SCHEMA = ("stock_id bigint, symbol string, ts timestamp_ntz, fetched_at timestamp, day int, open double, "
-                    "close double, high double, low double, ticker_ord bigint, run int")
-
-
-def replay_backfill(max_rows: int):
-    """Pandas step for one stock: repeat capped runs over its new bars until one takes nothing.
-
-    Run k takes the first ``max_rows`` bars (by time) whose day no earlier run stored;
-    a bar whose day an earlier run stored is skipped, as the loader skips stored
-    days. One pass in time order gives the same runs: a run's days count as stored
-    once the run is full.
-    """
-
-    def run(bars: pd.DataFrame) -> pd.DataFrame:
-        bars = bars.sort_values(["ts", "fetched_at"], kind="stable")
-        days = bars["day"].to_numpy()
-        numbers = np.zeros(len(bars), dtype=np.int32)
-        stored, current, number = set(), [], 1
-        for i, day in enumerate(days):
-            if day in stored:
-                continue
-            numbers[i] = number
-            current.append(day)
-            if len(current) == max_rows:
-                stored.update(current)
-                current, number = [], number + 1
-        taken = bars.assign(run=numbers)[numbers > 0]
-        return taken[BACKFILL_COLUMNS + ["run"]]
-
-    return run
-
-
 def backfill_prices(
     warehouse: Warehouse,
     inputs: LandedInputs,
@@ -412,19 +381,19 @@ def backfill_prices(
 ) -> DataFrame:
     """Repeat capped price loads until a run adds nothing; each run is appended as its own batch.
 
-    Runs interact only through the days stored for the same stock, so every stock's
-    runs are replayed in one grouped step over its new bars (bounded by the lookback
-    window), in parallel across stocks. Keys follow (run, watchlist position, bar
-    time), so they grow with the run. Each run's rows are then appended and
-    committed in run order, and a final empty run closes the backfill.
+    Runs interact only through the days stored for the same stock, so they are replayed
+    on one small row per stock and day of the lookback window, and the bars of each day
+    follow. Keys follow (run, watchlist position, bar time), so they grow with the run.
+    Each run's rows are then appended and committed in run order, and a final empty run
+    closes the backfill.
     """
     if max_rows is None or max_rows < 1:
         raise ValueError("backfill needs max_rows of at least 1")
     first = LoadingRun(warehouse, inputs, max_rows, as_of)
     first.stage_table("stocks")
-    new_bars = first.price_candidates().select(*BACKFILL_COLUMNS)
-    runs = new_bars.groupBy("stock_id").applyInPandas(replay_backfill(max_rows), _BACKFILL_SCHEMA)
-    rows = assign_ids(runs, ["run", "ticker_ord", "ts", "fetched_at"], first.max_ids["stock_prices"], "price_id")
+    new_bars = first.price_candidates()
+    runs = replay.number_runs(replay.count_days(new_bars, ["stock_id"]), max_rows)
+    rows = assign_ids(replay.pick_bars(new_bars, runs, ["stock_id"]), ["run", "ticker_ord", "ts", "fetched_at"], first.max_ids["stock_prices"], "price_id")
     rows = rows.select(
         "run", "price_id", "stock_id", F.col("symbol").alias("ticker"), F.col("day").alias("date"),
         "open", "close", "high", "low",

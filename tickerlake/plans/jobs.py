@@ -11,18 +11,19 @@ folder is never changed.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import analytics, approx, articles, loading, quality, repair, validation
-from tickerlake.plans import ingest, report
+from tickerlake.plans import daily, ingest, report
 from tickerlake.session import apply_job_conf, scratch_folder
 from tickerlake.sources import feeds
 from tickerlake.sources.landed import read_landed, read_parquet, table_path
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.streaming import loaders
+from tickerlake.streaming import loaders, ordered
 
 DEFAULT_GENERATED_AT = dt.datetime(2024, 12, 31, 18, 0, 0)
 
@@ -50,6 +51,13 @@ def _run(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS, as_
     return ingest.LoadingRun(_warehouse(spark, folder), ingest.LandedInputs.read(spark, folder), max_rows, as_of)
 
 
+def _latest_articles_run(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> ingest.LoadingRun:
+    """A run that sees each symbol's latest news fetch only, so one in another language leaves no articles."""
+    inputs = ingest.LandedInputs.read(spark, folder)
+    latest = loading.batch_responses(inputs.news_feed, inputs.watchlist)
+    return ingest.LoadingRun(_warehouse(spark, folder), replace(inputs, news_feed=latest), max_rows)
+
+
 # ----- stored-table analytics ---------------------------------------------------------------------
 def close_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.close_stats(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"))
@@ -272,7 +280,7 @@ def first_n_per_ticker(spark: SparkSession, folder: str, n: int | None = ingest.
 
 # ----- batch steps ----------------------------------------------------------------------------------
 def dedup_articles(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _latest_articles_run(spark, folder)
     articles = run.news_articles.where(~F.col("known"))
     return loading.first_per_url(articles, [], ["ticker_ord", "page", "pos"]).select(
         "ticker", "ticker_ord", "page", "pos", "url", "title"
@@ -280,17 +288,15 @@ def dedup_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_articles(spark: SparkSession, folder: str, max_rows: int | None = ingest.DEFAULT_MAX_ROWS) -> DataFrame:
-    run = _run(spark, folder, max_rows)
+    run = _latest_articles_run(spark, folder, max_rows)
     return run.news_claims.select("ticker", F.col("rank").cast("int").alias("rank"), "page", "pos", "url", "title")
 
 
 def link_sentiments(spark: SparkSession, folder: str, max_rows: int | None = ingest.DEFAULT_MAX_ROWS) -> DataFrame:
     """Claimed articles paired with new news and sentiment ids; tickers not in stocks get a null id."""
-    apply_job_conf(spark)
-    stocks = _stored(spark, folder, "stocks")
-    wh = Warehouse(spark, scratch_folder(spark, "warehouse"), snapshot=folder)
-    run = ingest.LoadingRun(wh, ingest.LandedInputs.read(spark, folder), max_rows)
-    rows = loading.link_sentiments(run.news_claims, stocks, wh.max_id("news"), wh.max_id("sentiments"))
+    run = _latest_articles_run(spark, folder, max_rows)
+    rows = loading.link_sentiments(
+        run.news_claims, _stored(spark, folder, "stocks"), run.max_ids["news"], run.max_ids["sentiments"])
     return rows.select("news_id", "sentiment_id", "ticker", "stock_id", "url", "title", "sentiment")
 
 
@@ -405,18 +411,35 @@ def report_and_charts(spark: SparkSession, folder: str, generated_at: dt.datetim
     return report.report_and_charts(spark, _tables(spark, folder), out, generated_at)
 
 
+def _lasting(spark: SparkSession, folder: str, warehouse_folder: str | None, report_folder: str | None):
+    """The warehouse that a daily run adds to and the folder of its reports; new scratch folders unless given."""
+    wh = Warehouse(spark, warehouse_folder, snapshot=folder) if warehouse_folder else _warehouse(spark, folder)
+    return wh, report.OutputFolder(spark, report_folder) if report_folder else _outputs(spark)
+
+
 def load_and_report(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS, as_of=loading.DEFAULT_AS_OF,
-                    generated_at: dt.datetime = DEFAULT_GENERATED_AT, report_folder: str | None = None) -> DataFrame:
+                    generated_at: dt.datetime = DEFAULT_GENERATED_AT, report_folder: str | None = None,
+                    warehouse_folder: str | None = None) -> DataFrame:
     """The daily run: load every feed, then write the report and charts of what is stored now.
 
-    The outputs go to ``report_folder``, or a new scratch folder. Returns one overview row per ticker.
+    Runs with the same ``warehouse_folder`` add to each other's rows. The report replaces
+    ``<report_folder>/report.txt``. Returns one overview row per ticker.
     """
-    run = _run(spark, folder, max_rows, as_of)
-    run.run()
-    t = report.StoredTables.of(run.wh)
-    out = report.OutputFolder(spark, report_folder) if report_folder else _outputs(spark)
-    report.report_and_charts(spark, t, out, generated_at)
-    return analytics.ticker_overview(t.stocks, t.stock_prices, t.dividends, t.insider_transactions, t.sentiments)
+    apply_job_conf(spark)
+    wh, out = _lasting(spark, folder, warehouse_folder, report_folder)
+    return daily.load_and_report(wh, ingest.LandedInputs.read(spark, folder), out, max_rows, as_of, generated_at)
+
+
+QUARTERS_2024 = (dt.date(2024, 3, 31), dt.date(2024, 6, 30), dt.date(2024, 9, 30), dt.date(2024, 12, 31))
+
+
+def report_history(spark: SparkSession, folder: str, run_dates: tuple[dt.date, ...] = QUARTERS_2024,
+                   max_rows=ingest.DEFAULT_MAX_ROWS, report_folder: str | None = None,
+                   warehouse_folder: str | None = None) -> DataFrame:
+    """Daily runs on several dates into the same tables, each with what had landed by then; one overview per run."""
+    apply_job_conf(spark)
+    wh, out = _lasting(spark, folder, warehouse_folder, report_folder)
+    return daily.report_history(wh, ingest.LandedInputs.read(spark, folder), out, run_dates, max_rows)
 
 
 # ----- news about companies ---------------------------------------------------------------------------
@@ -473,41 +496,42 @@ def repair_stored_tables(spark: SparkSession, folder: str, target: str | None =
 
 
 # ----- streams ---------------------------------------------------------------------------------------
-def _stream(spark: SparkSession, folder: str, feed: str, loader: loaders.EpochLoader, schema: str) -> DataFrame:
-    loader.wh.create_tables()
-    source = loaders.stream_source(spark, folder, feed)
-    loaders.run_until_caught_up(source, loader.handle, scratch_folder(spark, f"stream-{feed}"))
-    rows = loader.appended()
+def _feed_stream(spark: SparkSession, folder: str, max_rows: int | None, *feeds: str) -> ordered.FeedStream:
+    """A stream over the given feeds that has loaded everything landed in the folder."""
+    stream = ordered.FeedStream(_warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows, feeds)
+    stream.run(folder, scratch_folder(spark, "stream"))
+    return stream
+
+
+def _appended(spark: SparkSession, folder: str, max_rows: int | None, feed: str, schema: str) -> DataFrame:
+    rows = _feed_stream(spark, folder, max_rows, feed).appended(feed)
     return rows if rows is not None else spark.createDataFrame([], schema)
 
 
 def stream_ingest_prices(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
-    loader = loaders.PriceStreamLoader(_warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows)
-    return _stream(spark, folder, "price_feed", loader, loaders.PRICE_OUT)
+    return _appended(spark, folder, max_rows, "price_feed", loaders.PRICE_OUT)
 
 
 def stream_ingest_dividends(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
-    loader = loaders.RecordStreamLoader(
-        _warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows, "dividends"
-    )
     schema = "dividend_id bigint, stock_id bigint, ticker string, fetched_at timestamp, pos int, date int, dividend bigint"
-    return _stream(spark, folder, "dividend_feed", loader, schema)
+    return _appended(spark, folder, max_rows, "dividend_feed", schema)
 
 
 def stream_ingest_insider(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
-    loader = loaders.RecordStreamLoader(
-        _warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows, "insider"
-    )
     schema = ("transaction_id bigint, stock_id bigint, ticker string, fetched_at timestamp, pos int, "
               "filing_date int, transaction_date int, transaction_price bigint, share bigint, change bigint")
-    return _stream(spark, folder, "insider_feed", loader, schema)
+    return _appended(spark, folder, max_rows, "insider_feed", schema)
 
 
 def stream_ingest_news(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
-    loader = loaders.NewsStreamLoader(_warehouse(spark, folder), _landed(spark, folder, "watchlist"), max_rows)
     schema = ("news_id bigint, sentiment_id bigint, ticker string, fetched_at timestamp, page int, pos int, "
               "url string, title string, sentiment double")
-    return _stream(spark, folder, "news_feed", loader, schema)
+    return _appended(spark, folder, max_rows, "news_feed", schema)
+
+
+def stream_ingest_all(spark: SparkSession, folder: str, max_rows=ingest.DEFAULT_MAX_ROWS) -> DataFrame:
+    """All four feeds as one stream into one set of stored tables; returns the rows added per ticker and table."""
+    return _feed_stream(spark, folder, max_rows, *ordered.FEEDS).rows_added()
 
 
 def stream_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ each, tickers in code-point order. Lines are numbered with a distributed rank,
 and written as ordered text parts whose concatenation is the report.
 
 Outputs are versioned rather than deleted: each write goes to a new version
-folder and readers take the newest complete one, so a report is replaced as a
-whole and a reader never sees half of one.
+folder and readers take the newest complete one, so an output is replaced as a
+whole and a reader never sees half of it. The report is also one text file,
+``<name>.txt``, which each write replaces at once.
 """
 
 from __future__ import annotations
@@ -185,11 +186,15 @@ class OutputFolder:
         return f"{folder}/{done[-1]}" if done else None
 
     def write_text(self, name: str, lines: DataFrame) -> str:
-        """Write ordered report lines as text; part files in name order concatenate to the report."""
+        """Write ordered report lines as text parts in a new version, and as the file ``<name>.txt`` in place of the last one."""
         path = self.new_version(name)
         lines.orderBy("line_no").select("line").write.text(path)
+        fs.publish_text(self.spark, path, self.text_file(name))
         return path
 
+    def text_file(self, name: str) -> str:
+        return f"{self.root}/{name}.txt"
+
     def write_table(self, name: str, rows: DataFrame) -> str:
         path = self.new_version(name)
         rows.write.parquet(path)

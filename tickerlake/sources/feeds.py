@@ -42,17 +42,6 @@ def watched(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     return feed.join(tickers, "symbol", "left_semi")
 
 
-def latest_fetch(feed: DataFrame) -> DataFrame:
-    """Only the rows of each symbol's latest fetch.
-
-    The latest fetch time per symbol is a partial aggregate (one small row per
-    symbol); joining it back is converted to a broadcast at run time when that
-    side is small, and stays a sort-merge join otherwise.
-    """
-    latest = feed.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-    return feed.join(latest, ["symbol", "fetched_at"], "left_semi")
-
-
 def response_status(feed: DataFrame) -> DataFrame:
     """Responses with ``failure`` (status, no_body, unparseable, or null when usable)."""
     return feed.withColumn("failure", failure_reason(F.col("status"), F.col("body")))

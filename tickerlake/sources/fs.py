@@ -58,3 +58,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         reader.close()
+
+
+def publish_text(spark: SparkSession, parts: str, path: str) -> None:
+    """Join the text parts of a folder, in name order, into the file ``path``, in place of an earlier one.
+
+    The file is written under a temporary name first, so readers see the old text or the new one, never half of it.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    temp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{jvm.java.util.UUID.randomUUID().toString()}")
+    out = fs.create(temp, False)
+    try:
+        for name in list_names(spark, parts):
+            if name.startswith("part-"):
+                source, part = _fs_and_path(spark, f"{parts}/{name}")
+                text = source.open(part)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(text, out, conf, False)
+                finally:
+                    text.close()
+    finally:
+        out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    replacing = spark.sparkContext._gateway.new_array(rename, 1)
+    replacing[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(temp, target, replacing)
