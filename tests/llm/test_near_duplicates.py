@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tickerlake.llm import graph_search, lattice_dedup, linking, shingle_join
+from tickerlake.llm import graph_search, lattice_dedup, linking, membership, shingle_join
 
 
 def _smallest_reachable(ids, links):
@@ -84,3 +84,15 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in linking.components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
     assert got == {**dict.fromkeys(range(21), 0), **dict.fromkeys(range(100, 140), 100)}
+
+
+def test_rows_are_picked_by_their_keys(spark):
+    rows = spark.createDataFrame([(i % 50 if i % 7 else None, "x" * i) for i in range(300)], "key long, text string")
+    keys = spark.createDataFrame([(k,) for k in (3, 3, 8, 49, 1000, None)], "key long").distinct()
+    inside = [r for r in rows.collect() if r.key in (3, 8, 49)]
+    assert sorted(membership.matching_rows(rows, "key", keys).collect()) == sorted(inside)
+    others = membership.other_rows(rows, "key", keys)
+    assert others.columns == rows.columns and sorted(others.collect(), key=str) == sorted(
+        [r for r in rows.collect() if r.key not in (3, 8, 49)], key=str)
+    assert membership.other_rows(rows, "key", keys.limit(0)).count() == 300
+    assert membership.matching_rows(rows, "key", keys.limit(0)).count() == 0

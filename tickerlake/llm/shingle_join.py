@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.linking import components, map_groups, pair_blocks
+from tickerlake.llm.membership import likely_rows, matching_rows
 from tickerlake.llm.text import blocks, mix, word_hashes
 from tickerlake.session import checkpoint_root
 
@@ -130,7 +131,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose sets are similar, compared exactly."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, items array<long>").checkpoint()
+    sets = likely_rows(texts, "id", needed).mapInArrow(_sets, "id long, items array<long>").checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -222,5 +223,6 @@ def distinct_texts(docs: DataFrame, ident: str, first: str, text: str = "text")
         left = unsure.join(_similar(texts, unsure.select("a", "b")), ["a", "b"], "left_anti").select("id").checkpoint()
         if left.isEmpty():
             return kept
-        rows = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")).join(left, "id", "left_semi").withColumn(
-            "rank", F.struct(F.xxhash64("id").alias("first"), "id"))
+        every = docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text"))
+        # Few rows are left, and later rounds read them often, so they are written once.
+        rows = matching_rows(every, "id", left).withColumn("rank", F.struct(F.xxhash64("id").alias("first"), "id")).checkpoint()
