@@ -24,6 +24,13 @@ _NAMES = {
     "article": ["article", "content", "post", "entry-content", "main", "story", "post-body", "article-body", "text"],
 }
 
+# Names of elements around whole pages or articles. They tell how a page is laid out, not what the element holds.
+_LAYOUTS = [
+    "wrapper", "container", "page", "site", "inner", "layout", "row", "col-8", "has-sidebar", "no-sidebar", "sidebar-right", "with-sidebar",
+    "page-with-header", "with-header", "sticky-header", "top", "page-top", "with-footer", "above-footer", "menu-open", "with-nav", "has-comments",
+    "comments-open", "no-ads", "has-banner", "cookies-accepted", "logged-in", "social-enabled", "widget-area-off",
+]
+
 
 def _words(rng: random.Random, least: int, most: int) -> str:
     parts = ["an", "ber", "co", "de", "el", "fi", "gra", "ho", "in", "lu", "mo", "ne", "or", "pa", "re", "st", "ti", "un", "ve"]
@@ -68,6 +75,15 @@ def _boilerplate(rng: random.Random, kind: str) -> str:
     return _part(rng, kind, paragraph(3, 45))
 
 
+def _framed(rng: random.Random, inner: str, most: int) -> str:
+    """``inner`` within up to ``most`` elements named for the layout, at random or not at all, or within a form."""
+    for _ in range(rng.randint(0, most)):
+        tag = rng.choice(["div", "div", "div", "div", "section", "main", "form"])
+        name = rng.choice([rng.choice(_LAYOUTS), rng.choice(_LAYOUTS), " ".join(rng.sample(_LAYOUTS, 2)), f"x{rng.randint(1, 10**6):x}", ""])
+        inner = f'<{tag} {rng.choice(["class", "class", "id"])}="{name}">{inner}</{tag}>'
+    return inner
+
+
 def practice_page(seed: int) -> str:
     """One page; equal seeds give equal pages."""
     rng = random.Random(seed)
@@ -91,5 +107,9 @@ def practice_page(seed: int) -> str:
     before = [_boilerplate(rng, k) for k in ("notice", "header", "nav", "ad", "aside") if rng.random() < 0.55]
     after = [_boilerplate(rng, k) for k in ("share", "comments", "aside", "ad", "nav", "notice", "footer") if rng.random() < 0.5]
     article = _part(rng, "article", "".join(body)) if rng.random() < 0.9 else "".join(body)
-    whole = "".join(before) + article + "".join(after)
+    article = _framed(rng, article, 2)
+    if rng.random() < 0.3:  # a row of columns
+        article = _framed(rng, "".join(before[-1:]) + article + "".join(after[:1]), 1)
+        before, after = before[:-1], after[1:]
+    whole = _framed(rng, "".join(before) + article + "".join(after), 2)
     return f"<html><head><title>{_words(rng, 2, 9)}</title></head><body>{_part(rng, 'article', whole) if rng.random() < 0.2 else whole}</body></html>"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,11 +37,17 @@ _INLINE = frozenset(
 # An opening tag ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _KEEPS = frozenset("ul ol table dl body article section div".split())  # those are not searched beyond
-# What the tag and the names of an element say about it.
+# A button that is never closed ends where one of these begins.
+_NEVER_IN_BUTTON = frozenset("article aside blockquote body button dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
+# What the tag and the names of an element say about it. Short words count only as words of their own.
 _GROUPS = [re.compile(p) for p in (
-    "nav|menu|crumb", "header|masthead|brand|top", "foot|copyright|bottom", "side|widget|relat|recommend", r"\bads?\b|advert|banner|sponsor|promo",
-    "cookie|consent|notice|alert|popup|modal|subscri|newsletter|login|^form", "comment|respon|discuss|disqus|repl", "share|social|follow",
-    "article|content|post|entry|story|main", "^#text", "^p ", "^h[1-6] ", "^(?:ul|ol|li|dl|dt|dd) ", "^(?:table|tbody|tr) ")]
+    r"\bnav|nav\b|menu|crumb", r"header|masthead|\bbrand|\btop\b|\btopbar", r"footer|\bfoot\b|copyright|\bbottom\b",
+    r"sidebar|\ba?side\b|widget|\brelated|recommend", r"\bads?\b|\badvert|banner|sponsor|\bpromo",
+    r"cookie|consent|\bnotice|\balert|popup|\bmodal|subscri|newsletter|\blogin|^form", r"\bcomment|\brespon|discuss|disqus|\brepl[iy]",
+    r"\bshar(?:e|ing)\b|\bsocial|\bfollow", "article|content|post|entry|story|main", "^#text", "^p ", "^h[1-6] ", "^(?:ul|ol|li|dl|dt|dd) ",
+    "^(?:table|tbody|tr) ")]
+# The groups that speak against an element.
+_AGAINST = (1 << 8) - 1
 
 
 class Page:
@@ -49,6 +56,7 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.name, self.parent, self.text, self.linked = ["body"], [""], [-1], [None], [0]
         self._open: list[tuple[str, int]] = [("body", 0)]  # element and the block it is in
+        self._opened: Counter[str] = Counter()  # how often each element is open
         self._run: list[str] = []
         self._run_linked = self._links = 0
         self._read(source)
@@ -69,6 +77,8 @@ class Page:
             if name in _RAW and not close and not (silent and silent[0] == "svg"):  # tags in drawings are never raw
                 end = _RAW_ENDS[name].search(source, at)
                 at = end.start() if end else len(source)
+            if silent is not None and silent[0] == "button" and not close and name in _NEVER_IN_BUTTON:
+                silent = None
             if silent is not None:
                 depth = silent[1] + (0 if name != silent[0] else -1 if close else 1)
                 silent = (silent[0], depth) if depth else None
@@ -105,6 +115,7 @@ class Page:
 
     def _pop(self, count: int) -> None:
         for name, _ in self._open[len(self._open) - count :]:
+            self._opened[name] -= 1
             self._links -= name == "a"
             if name not in _INLINE:
                 self._flush()
@@ -112,12 +123,13 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         ends = _ENDS.get(name, set()) if name in _INLINE else _ENDS.get(name, set()) | {"p"}
-        for back, (other, _) in enumerate(reversed(self._open[1:]), 1):
+        for back, (other, _) in enumerate(reversed(self._open), 1) if any(self._opened[e] for e in ends) else ():
             if other in ends:
                 self._pop(back)
                 break
             if other in _KEEPS:
                 break
+        self._opened[name] += 1
         if name in _INLINE:
             if name in ("td", "th"):
                 self._run.append(" ")
@@ -125,13 +137,13 @@ class Page:
             self._open.append((name, self._open[-1][1]))
         else:
             self._flush()
-            named = " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)).lower() if attributes else ""
+            named = re.sub(r"[\W_]+", " ", " ".join(_NAMED.findall(attributes))).lower() if attributes else ""
             self._open.append((name, self._node(name, named)))
 
     def _close(self, name: str) -> None:
         if re.fullmatch("h[1-6]", name):  # any heading's end closes a heading
             name = next((n for n, _ in reversed(self._open) if re.fullmatch("h[1-6]", n)), name)
-        for back, (other, _) in enumerate(reversed(self._open[1:]), 1):
+        for back, (other, _) in enumerate(reversed(self._open), 1) if self._opened[name] else ():
             if other == name:
                 self._pop(back)
                 return
@@ -145,6 +157,7 @@ def _groups(element: str) -> int:
 def node_features(pages: list[Page]) -> np.ndarray:
     """One row per node of all pages: its groups and those above it, depth, siblings, text and links below."""
     rows: list[tuple] = []
+    around: list[np.ndarray] = []
     for page in pages:
         parent, count = page.parent, len(page.tag)
         length = [len(t) if t else 0 for t in page.text]
@@ -163,6 +176,14 @@ def node_features(pages: list[Page]) -> np.ndarray:
             for column in (length, words, stops, linked, below, blocks):
                 column[p] += column[i]
         up = [max(p, 0) for p in parent]
+        # The smallest shares of the page's text and text blocks in an element around the node whose names speak against it.
+        narrow, few = [1.0] * count, [1.0] * count
+        for i in range(1, count):
+            p = parent[i]
+            against = own[p] & _AGAINST
+            narrow[i] = min(narrow[p], length[p] / max(length[0], 1)) if against else narrow[p]
+            few[i] = min(few[p], blocks[p] / max(blocks[0], 1)) if against else few[p]
+        around.append(np.array([narrow, few]))
         rows += zip(own, above, depth, order, [children[p] for p in up], children, length, words, stops, linked, below, blocks, offset,
                     [length[0]] * count, [length[p] for p in up], [linked[p] for p in up], [blocks[p] for p in up])
     table = np.array(rows, np.int64)
@@ -174,12 +195,12 @@ def node_features(pages: list[Page]) -> np.ndarray:
     numbers = np.stack([
         depth, order, siblings - order, children, np.log1p(length), length / some(whole), offset / some(whole), linked / some(length),
         length / some(blocks), stops / some(words), length_up / some(whole), linked_up / some(length_up), length_up / some(blocks_up),
-        np.log1p(below), np.log1p(blocks_up),
+        np.log1p(below), np.log1p(blocks_up), *np.concatenate(around, axis=1),
     ], axis=1)
     return np.concatenate([numbers, own[:, None] >> bits & 1, above[:, None] >> bits & 1], axis=1).astype(np.float32)
 
 
-def train(pages: int = 500) -> Trees:
+def train(pages: int = 800) -> Trees:
     """Fit on ``pages`` generated practice pages; a node is positive if article text is below it."""
     practice, labels = [], []
     for seed in range(pages):
