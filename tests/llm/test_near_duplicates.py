@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.llm import graph_search, lattice_dedup, linking, membership, shingle_join
 
@@ -40,11 +41,24 @@ def test_nearest_vectors_equal_brute_force_for_a_small_table(spark, vectors):
     found = graph_search.nearest_rows(df, "vec_id", "embedding", df.vec_id % 50 == 0).collect()
     unit = {i: np.array(v, float) / np.linalg.norm(v) for i, v, _ in vectors if i not in range(902, 906)}
     true = {q: sorted((-round(float(unit[q] @ v), 12), i) for i, v in unit.items() if i != q)[:5] for q in unit if q % 50 == 0}
-    hits = sum((-r.score, r.vec_id) in true[r.query_id] for r in found)
+    hits = sum((-round(r.score, 12), r.vec_id) in true[r.query_id] for r in found)
     assert len(found) == 5 * len(true) and hits >= 0.9 * len(found)
     assert graph_search.nearest_rows(df.limit(0), "vec_id", "embedding", df.vec_id % 50 == 0).count() == 0
 
 
+def test_queries_in_small_clusters_find_enough_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 16)) * 3
+    cluster = [0] * 3 + [1 + i % 11 for i in range(3997)]
+    rows = [(i, (centres[c] + rng.normal(size=16) * 0.05).tolist()) for i, c in enumerate(cluster)]
+    rows += [(5000 + i, [1.0, float(i)]) for i in range(3)]  # only two others of their length
+    found = graph_search.nearest_rows(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding",
+                                      F.col("vec_id").isin(0, 1, 2, 3, 4, 5000)).collect()
+    assert {q: [r.rank for r in found if r.query_id == q] for q in (0, 1, 2, 3, 4, 5000)} == {
+        **{q: [1, 2, 3, 4, 5] for q in range(5)}, 5000: [1, 2]}
+    assert {r.vec_id for r in found if r.query_id == 0 and r.rank < 3} == {1, 2}
+
+
 def test_text_groups_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     texts = []

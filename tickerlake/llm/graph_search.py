@@ -3,7 +3,11 @@
 From a sample, a neighbour graph is built and cut into balanced parts with few edges between
 them. A small classifier learns which part a vector belongs to; it places every row, and it
 routes a query to its most probable parts, whose rows are ranked exactly. The number of parts
-to search is the smallest that finds enough true neighbours of held-out sample rows.
+to search is the smallest that finds enough true neighbours of held-out sample rows; a query
+whose parts hold too few rows searches further ones until there are enough.
+
+The number of parts grows with the square root of the table, as far as the sample can tell
+them apart, so a query looks at a falling share of the rows where the vectors have structure.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from tickerlake.llm.linking import map_groups
 
 _ROWS = 4096  # candidates of a block
 _QUERIES = 1024  # queries of a block
+_PARTS = 16  # the least number of parts
+_ROWS_ROOT = 14  # beyond that, one part for so many units of the root of the number of rows
 
 
 class Router(NamedTuple):
@@ -61,7 +67,7 @@ def balanced_parts(neighbours: np.ndarray, parts: int, seed: np.ndarray, rounds:
     return label
 
 
-def learn_router(x: np.ndarray, parts: int = 16, nearest: int = 10, recall: float = 0.97) -> Router:
+def learn_router(x: np.ndarray, parts: int = _PARTS, nearest: int = 10, recall: float = 0.97) -> Router:
     """Fit on unit vectors ``x``; a fifth of them is held out to choose the number of probes."""
     parts = max(1, min(parts, len(x) // 20))
     rng = np.random.default_rng(len(x))
@@ -97,7 +103,8 @@ def nearest_rows(rows: DataFrame, ident: str, vector: str, is_query: Column, cou
     """The ``count`` nearest other rows by cosine of every row where ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour as ``ident`` and ``score``, the
-    cosine; ties go to the smaller id, where cosines equal to 12 decimals count as ties. Rows
+    cosine; ties go to the smaller id, where cosines equal to 12 decimals count as ties. Queries
+    with fewer than ``count`` other rows of their length get all of them. Rows
     without a direction take no part. The router is fitted on at most ``sample`` rows;
     every row is searched. Vectors of another length than the sample's are compared with
     all others of their length.
@@ -108,7 +115,22 @@ def nearest_rows(rows: DataFrame, ident: str, vector: str, is_query: Column, cou
     picked = [r.vector for r in plain.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").collect()]
     length = len(picked[0]) if picked else 0
     x = np.array([v for v in picked if len(v) == length], np.float64)
-    shared = spark.sparkContext.broadcast(learn_router(x / np.linalg.norm(x, axis=1, keepdims=True)) if picked else None)
+    parts = max(_PARTS, round(plain.count() ** 0.5 / _ROWS_ROOT))
+    router = learn_router(x / np.linalg.norm(x, axis=1, keepdims=True), parts) if picked else None
+    shared = spark.sparkContext.broadcast(router)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shared.value.weights.shape[1], np.int64)
+        for batch in batches:
+            total += np.bincount(shared.value.ranked_parts(unit_vectors(batch.column(0)))[:, 0], minlength=len(total))
+        yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["part", "n"])
+
+    # Rows in every part, to search as many parts as a query needs.
+    held_rows = np.zeros(router.weights.shape[1] if picked else 0, np.int64)
+    if picked:
+        fitting = plain.where(F.size("vector") == length).select("vector")
+        for row in fitting.mapInArrow(held, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).collect():
+            held_rows[row["part"]] = row["n"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         router = shared.value
@@ -117,10 +139,13 @@ def nearest_rows(rows: DataFrame, ident: str, vector: str, is_query: Column, cou
             for size in np.unique(sizes):
                 batch = whole.filter(pa.array(sizes == size))
                 if size == length:
-                    ranked = router.ranked_parts(unit_vectors(batch.column("vector")))[:, : router.probes]
+                    ranked = router.ranked_parts(unit_vectors(batch.column("vector")))
+                    # A query is in a part itself, so it needs one row more than it asks for.
+                    enough = (np.cumsum(held_rows[ranked], axis=1) <= count).sum(axis=1) + 1
+                    ranked = [r[:n] for r, n in zip(ranked.tolist(), np.maximum(enough, router.probes).tolist())]
                 else:
-                    ranked = np.full((batch.num_rows, 1), -int(size))
-                yield pa.record_batch([*batch.columns, pa.array(ranked.tolist(), pa.list_(pa.int32()))],
+                    ranked = [[-int(size)]] * batch.num_rows
+                yield pa.record_batch([*batch.columns, pa.array(ranked, pa.list_(pa.int32()))],
                                       names=[*batch.schema.names, "parts"])
 
     placed = plain.mapInArrow(place, f"id long, vector {rows.schema[vector].dataType.simpleString()}, query boolean, parts array<int>")
@@ -138,22 +163,23 @@ def nearest_rows(rows: DataFrame, ident: str, vector: str, is_query: Column, cou
     def search(table: pa.Table, begin: np.ndarray) -> pa.RecordBatch:
         ids, query = table.column("id").to_numpy(), table.column("query").to_numpy()
         vectors = table.column("vector").combine_chunks()
-        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
         for first, last in itertools.pairwise(begin.tolist()):
             x = unit_vectors(vectors.slice(first, last - first))
             asks, rows_here = np.flatnonzero(query[first:last]), np.flatnonzero(~query[first:last])
             if not len(asks) or not len(rows_here):
                 continue
             rows_here = rows_here[np.argsort(ids[first + rows_here], kind="stable")]
-            near = np.round(x[asks] @ x[rows_here].T, 12)
+            exact = x[asks] @ x[rows_here].T
+            near = np.round(exact, 12)
             near[ids[first + asks][:, None] == ids[first + rows_here]] = -np.inf
             top = np.argsort(-near, axis=1, kind="stable")[:, :count]
-            score = np.take_along_axis(near, top, axis=1).ravel()
-            found = np.isfinite(score)
-            out.append((np.repeat(ids[first + asks], top.shape[1])[found], ids[first + rows_here][top].ravel()[found], score[found]))
-        return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "id", "score"])
+            level, score = (np.take_along_axis(n, top, axis=1).ravel() for n in (near, exact))
+            found = np.isfinite(level)
+            out.append((np.repeat(ids[first + asks], top.shape[1])[found], ids[first + rows_here][top].ravel()[found], level[found], score[found]))
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "id", "level", "score"])
 
-    found = map_groups(dealt.select("id", "vector", "query", block.alias("block")), "block", search, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = map_groups(dealt.select("id", "vector", "query", block.alias("block")), "block", search, "query_id long, id long, level double, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("level"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", F.col("id").alias(ident), "score")
