@@ -45,6 +45,26 @@ def test_sequences_hold_the_tokenizers_ids(docs):
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+@needs_files
+def test_a_tokenizer_with_other_settings_gives_its_own_ids():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        encode = packing.Encoder(f.read())
+    text = "It's  12 O'clock, said the owner."
+    assert np.frombuffer(encode(text), "<u4").tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
+@needs_files
+def test_sequences_lie_in_folders_of_equal_length(spark, docs, tmp_path):
+    pieces = packing.pack(docs, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), keep=("doc_id",)).checkpoint()
+    packing.write_by_length(pieces, str(tmp_path / "sequences"))
+    assert {int(p.name.split("=")[1]) for p in (tmp_path / "sequences").glob("length=*")} == {r.length for r in pieces.collect()}
+    stored = spark.read.schema(pieces.schema).parquet(str(tmp_path / "sequences")).select(*pieces.columns)
+    assert sorted(stored.collect()) == sorted(pieces.collect())
+
+
 @needs_files
 def test_sampled_pieces_decode_to_the_text_and_follow_the_key(docs):
     vocabulary = piece_sampling.read_vocabulary(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))

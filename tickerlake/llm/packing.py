@@ -2,12 +2,13 @@
 
 Every document is tokenized, closed with an end token, and cut into pieces whose lengths are
 the powers of two that add up to its own: as many of the longest as fit, then one for each
-remaining binary digit. A piece is a sequence of its own, so nothing is padded, and batches
-are drawn from sequences of equal length.
+remaining binary digit. A piece is a sequence of its own, so nothing is padded. ``write_by_length``
+puts sequences of equal length into a folder of their own, from which batches are drawn.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ _SPLIT = re.compile(
     rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
 _REMEMBERED = 400_000
+# The settings that split texts in this way.
+_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
 class _Words(dict):
@@ -45,7 +48,10 @@ class _Words(dict):
 
 
 class Encoder:
-    """Byte-level BPE ids of whole texts; words met before are looked up instead of encoded again."""
+    """A tokenizer's ids of whole texts.
+
+    If it is a byte-level BPE with the usual splitting, words met before are looked up instead of encoded again.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -54,9 +60,12 @@ class Encoder:
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self.words = _Words(self.encode)
+        settings = json.loads(tokenizer_json)
+        usual = settings["normalizer"] is None and settings["post_processor"] is None and settings["model"]["type"] == "BPE"
+        self.by_word = usual and _SPLITTER.items() <= (settings["pre_tokenizer"] or {}).items()
 
     def __call__(self, text: str) -> bytes:
-        if _BEYOND.search(text):
+        if not self.by_word or _BEYOND.search(text):
             return self.encode(text)
         return b"".join(map(self.words.__getitem__, _SPLIT.findall(text)))
 
@@ -104,3 +113,8 @@ def pack(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = (), text:
 
     pieces = docs.select(*dict.fromkeys([*keep, text])).mapInArrow(cut, schema)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+
+
+def write_by_length(pieces: DataFrame, path: str) -> None:
+    """Write sequences in one folder per length; reading a single length touches only its files."""
+    pieces.write.partitionBy("length").parquet(path)
