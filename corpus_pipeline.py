@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import language_id, packing, personal_data, shingle_join, toxicity
+from tickerlake.llm import language_id, membership, packing, personal_data, shingle_join, toxicity
 from tickerlake.session import scratch_folder
 
 
@@ -60,7 +60,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     _packed(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
     kept = shingle_join.distinct_texts(numbered, "number", "row.doc_id")
-    return _unpacked(numbered.join(kept, "number", "left_semi"), docs.columns)
+    gone = numbered.select("number").join(kept, "number", "left_anti")
+    return _unpacked(membership.other_rows(numbered, "number", gone), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -83,10 +84,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result lies in the session's shared scratch folder."""
+    """Apply all stages to the folder's documents; each result lies in the session's shared scratch folder.
+
+    The last one's sequences lie in folders of equal length.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_folder(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        path, result = scratch_folder(spark, name.replace(" ", "-")), stage(spark, docs, folder)
+        if stage is pack_sequences:
+            packing.write_by_length(result, path)
+        else:
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path).select(*result.columns)
     return docs
