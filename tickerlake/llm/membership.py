@@ -8,7 +8,8 @@ join. With very many keys the map fills up and saves less, but the result stays
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ _BITS = 1 << 25
 _CHUNK = 4096
 
 
-def _noted(keys: DataFrame, key: str) -> Column:
-    """Whether a row's ``key`` may be among ``keys``; certain if it is false."""
+def note(keys: DataFrame, key: str) -> tuple[Column, Broadcast]:
+    """The place of a row's ``key`` in the bit map, and the bit map with all ``keys`` noted."""
     place = F.pmod(F.xxhash64(key), F.lit(_BITS))
     numbered = keys.select((place + 1).alias("place"))
     maps = numbered.groupBy(F.bitmap_bucket_number("place").alias("chunk")).agg(
@@ -26,24 +27,27 @@ def _noted(keys: DataFrame, key: str) -> Column:
     bits = np.zeros(_BITS // 8, np.uint8)
     for row in maps.collect():
         bits[(row["chunk"] - 1) * _CHUNK :][:_CHUNK] = np.frombuffer(row["bits"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bits)
+    return place, keys.sparkSession.sparkContext.broadcast(bits)
 
-    @F.pandas_udf("boolean")
-    def noted(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return noted(place)
+def is_noted(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the keys at these places may be among the noted ones; certain where it is false."""
+    return (bits[places >> 3] >> (places & 7)) & 1 == 1
+
 
+def _noted(keys: DataFrame, key: str) -> Column:
+    place, shared = note(keys, key)
+
+    @F.arrow_udf("boolean")
+    def noted(places: pa.Array) -> pa.Array:
+        return pa.array(is_noted(shared.value, places.to_numpy()))
 
-def likely_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """All rows whose ``key`` is in ``keys(key)``, and maybe a few others."""
-    return rows.where(_noted(keys, key))
+    return noted(place)
 
 
 def matching_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in ``keys(key)``."""
-    return likely_rows(rows, key, keys).join(keys, key, "left_semi")
+    return rows.where(_noted(keys, key)).join(keys, key, "left_semi")
 
 
 def other_rows(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:

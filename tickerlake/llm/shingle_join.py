@@ -21,14 +21,16 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.linking import components, map_groups, pair_blocks
-from tickerlake.llm.membership import likely_rows, matching_rows
+from tickerlake.llm.membership import is_noted, matching_rows, note
 from tickerlake.llm.text import blocks, mix, word_hashes
 from tickerlake.session import checkpoint_root
 
@@ -118,8 +120,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "size", "one", "two", "sketch", "signatures"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _sets(noted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the noted texts; the others are left out here, so that they need no shuffle."""
+    for part in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+        batch = part.filter(pa.array(is_noted(noted.value, part.column("place").to_numpy())))
         for block in blocks(batch.column("text")):
             items = list(shingle_sets(*word_hashes(block)))
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in items])])
@@ -131,7 +135,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose sets are similar, compared exactly."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = likely_rows(texts, "id", needed).mapInArrow(_sets, "id long, items array<long>").checkpoint()
+    place, noted = note(needed, "id")
+    placed = texts.select("id", "text", place.alias("place"))
+    sets = placed.mapInArrow(partial(_sets, noted), "id long, items array<long>").checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
