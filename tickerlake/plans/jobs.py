@@ -448,6 +448,11 @@ def mention_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return articles.mention_sentiment(_landed(spark, folder, "news_feed"))
 
 
+def unscored_articles(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    return articles.unscored_articles(_landed(spark, folder, "news_feed"))
+
+
 def news_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
     apply_job_conf(spark)
     return articles.news_price_reaction(
