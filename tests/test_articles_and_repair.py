@@ -26,7 +26,8 @@ def test_news_about_companies(spark, tmp_path):
     )
     found = {tuple(r) for r in jobs.mention_sentiment(spark, folder).collect()}
     assert found == {("AAA", 2, 0.65), ("BBB", 1, 0.0), ("ZZZ", 1, 0.0)}
-    assert [tuple(r) for r in jobs.unscored_articles(spark, folder).collect()] == [("ZZZ", 1)]
+    # A null score and a text that is no number are no scores.
+    assert {tuple(r) for r in jobs.unscored_articles(spark, folder).collect()} == {("BBB", 1), ("ZZZ", 1)}
     moves = {r.ticker: r for r in jobs.news_price_reaction(spark, folder).collect()}
     assert moves.keys() == {"AAA", "BBB"} and tuple(moves["BBB"])[4:] == (None, None, None)
     assert tuple(moves["AAA"])[:3] == ("a", "AAA", 20240109) and abs(moves["AAA"].score - 0.3) < 1e-12
