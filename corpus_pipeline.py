@@ -11,6 +11,8 @@ whatever their names. ``folder`` holds ``labels(doc_id, toxic)``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,24 @@ from pyspark.sql import functions as F
 from tickerlake.llm import language_id, membership, packing, personal_data, shingle_join, toxicity
 from tickerlake.session import scratch_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Let Spark send Python at most ``BATCH_BYTES`` of rows at once, or one row that is longer.
+
+    By default a batch has up to 64 MB, which an executor then holds several times for each of its tasks. The
+    setting stays with the session, as the stage's result is computed later.
+    """
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return apply
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The text next to a struct of all other columns, so that no column's name can clash with a result."""
@@ -28,6 +48,7 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
     return packed.select("text", "row.*").select(*[f"`{c}`" for c in columns])
 
 
+@_in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter, such as null and empty ones; fill in missing languages.
 
@@ -42,6 +63,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _unpacked(kept.withColumn("row", filled), docs.columns)
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity is 0.5 or more, as learned from the labelled ones; without any of those, keep all."""
     weights = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -50,6 +72,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return _unpacked(toxicity.score(_packed(docs), weights, keep=("row", "text")).where("score < 0.5"), docs.columns)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is a near copy of one that stays, which is the one with the smallest id where it can be.
 
@@ -69,6 +92,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return _unpacked(personal_data.redact(_packed(docs)), docs.columns)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of 1 to 1024 ids, each from one document; the tokenizer is in ``TOKENIZER_DIR``."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep=("doc_id",))
