@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.functions import failure_reason, records_of, to_cents
+from builders import FETCH, json_response
+from tickerlake import schemas
+from tickerlake.functions import failure_reason, records_of, records_of_one, to_cents
 from tickerlake.functions.sentiment import article_sentiment
+from tickerlake.operators import validation
+from tickerlake.sources import feeds
 
 
 @pytest.mark.parametrize("body, reason", [
@@ -35,3 +39,34 @@ def test_only_plain_numbers_are_numbers(spark):
 def test_a_score_of_nan_is_bad(spark):
     df = spark.createDataFrame([([{"sentiment_score": "NaN"}],), ([{"sentiment_score": "0.5"}],)], "e array<map<string,string>>")
     assert [r.s for r in df.select(article_sentiment(F.col("e")).alias("s")).collect()] == [None, 0.5]
+
+
+@pytest.mark.parametrize("body", [
+    '{"data": [{"a": 1, "b": null}, 5, {"a": "x"}]}', '{"data": [], "data": [{"a": 2}]}', '{"data": [{"a": 1}]} <html>', '{"data": [{"a": 1',
+    '{"data": [{"a": 1}]}, {"data": [{"a": 2}]}', '{"data": {"a": 1}}', '{"data": [{"a": 1}], "more": tru}', '[{"data": [{"a": 1}]}]',
+    '{"other": 1}', "5", "null", "", None,
+])
+def test_records_of_a_body_that_is_read_once(spark, body):
+    df = spark.createDataFrame([(200, body)], "status int, body string")
+    usable = failure_reason(F.col("status"), F.col("body")).isNull()
+    row = df.select(F.when(usable, records_of(F.col("body"), "data")).alias("twice"), records_of_one(F.col("body"), "data").alias("once")).first()
+    assert (row.once or []) == (row.twice or [])
+
+
+def test_responses_that_landed_again_count_once_and_are_not_shuffled(spark):
+    trade = {"filingDate": "2024-05-03", "transactionDate": "2024-05-01", "transactionPrice": 2.5, "share": 3, "change": -3}
+    dividend = {"date": "2024-05-03", "dividend": 0.5}
+    rows = {
+        "insider_feed": [json_response("AAA", {"data": [trade, trade, {}]})] * 2 + [json_response("AAA", {"data": [trade]}, page=2)],
+        "dividend_feed": [json_response("AAA", {"historical": [dividend, dividend, {}]})] * 3 + [json_response("BBB", None)] * 2,
+    }
+    insider, dividends = (spark.createDataFrame(rows[n], schemas.LANDED[n]) for n in rows)
+    found = {
+        feeds.read_insider_feed(insider): [0, 0, 1, 2], validation.valid_insider(insider): [0, 0, 1],
+        feeds.read_dividend_feed(dividends): [0, 1, 2], validation.valid_dividends(dividends): [0, 1],
+    }
+    for frame, positions in found.items():
+        assert sorted(r.pos for r in frame.collect()) == positions
+        assert {r.fetched_at for r in frame.collect()} == {FETCH}
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "body" not in plan[: plan.index("Generate")]

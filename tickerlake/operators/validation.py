@@ -53,7 +53,7 @@ def insider_reason(rec: Column) -> Column:
 
 
 def dividend_records(dividend_feed: DataFrame) -> DataFrame:
-    """Every dividend record with its converted fields and drop reason."""
+    """Every dividend record with its converted fields and drop reason; copies are still in."""
     recs = feeds.json_records(dividend_feed, "historical")
     rec = F.col("rec")
     return recs.select(
@@ -62,7 +62,7 @@ def dividend_records(dividend_feed: DataFrame) -> DataFrame:
 
 
 def insider_records(insider_feed: DataFrame) -> DataFrame:
-    """Every insider record with its converted fields and drop reason."""
+    """Every insider record with its converted fields and drop reason; copies are still in."""
     recs = feeds.json_records(insider_feed, "data")
     rec = F.col("rec")
     return recs.select(
@@ -71,15 +71,17 @@ def insider_records(insider_feed: DataFrame) -> DataFrame:
 
 
 def valid_dividends(dividend_feed: DataFrame) -> DataFrame:
-    return dividend_records(dividend_feed).where(F.col("reason").isNull()).select(
-        "symbol", "fetched_at", "pos", F.col("date_key").alias("date"), F.col("cents").alias("dividend")
+    valid = dividend_records(dividend_feed).where(F.col("reason").isNull()).select(
+        "symbol", "fetched_at", "page", "pos", F.col("date_key").alias("date"), F.col("cents").alias("dividend")
     )
+    return feeds.without_copies(valid).drop("page")
 
 
 def valid_insider(insider_feed: DataFrame) -> DataFrame:
-    return insider_records(insider_feed).where(F.col("reason").isNull()).select(
+    valid = insider_records(insider_feed).where(F.col("reason").isNull()).select(
         "symbol",
         "fetched_at",
+        "page",
         "pos",
         "filing_date",
         "transaction_date",
@@ -87,6 +89,7 @@ def valid_insider(insider_feed: DataFrame) -> DataFrame:
         "share",
         "change",
     )
+    return feeds.without_copies(valid).drop("page")
 
 
 def scored_articles(articles: DataFrame) -> DataFrame:
@@ -119,7 +122,8 @@ def feed_rejects(dividend_feed: DataFrame, insider_feed: DataFrame, news_pages:
             F.lit(feed).alias("feed"), "symbol", "fetched_at", "page", "pos", "reason", F.to_json("rec").alias("record")
         )
 
-    return shaped(dividends, "dividends").unionByName(shaped(insider, "insider")).unionByName(shaped(news, "news"))
+    records = feeds.without_copies(shaped(dividends, "dividends").unionByName(shaped(insider, "insider")))
+    return records.unionByName(shaped(news, "news"))
 
 
 def failed_payloads(dividend_feed: DataFrame, insider_feed: DataFrame, news_feed: DataFrame) -> DataFrame:

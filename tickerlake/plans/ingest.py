@@ -152,11 +152,11 @@ class LoadingRun:
     # ----- dividends and insider trades --------------------------------------------------------
     @cached_property
     def dividend_records(self) -> DataFrame:
-        return self._with_order(validation.dividend_records(self.record_responses["dividends"])).checkpoint()
+        return self._with_order(validation.dividend_records(feeds.distinct_responses(self.record_responses["dividends"]))).checkpoint()
 
     @cached_property
     def insider_records(self) -> DataFrame:
-        return self._with_order(validation.insider_records(self.record_responses["insider"])).checkpoint()
+        return self._with_order(validation.insider_records(feeds.distinct_responses(self.record_responses["insider"]))).checkpoint()
 
     def _capped_records(self, records: DataFrame, table: str, key: str) -> DataFrame:
         valid = records.where(F.col("reason").isNull())

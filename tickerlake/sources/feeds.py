@@ -17,6 +17,7 @@ from tickerlake.functions import (
     nan_to_null,
     present,
     records_of,
+    records_of_one,
     to_cents,
     to_integer,
     value_of,
@@ -71,16 +72,21 @@ def scope_news(news_feed: DataFrame) -> DataFrame:
 
 # ----- JSON record feeds -----------------------------------------------------------------------
 def json_records(feed: DataFrame, array_key: str) -> DataFrame:
-    """One row per record of every usable response: symbol, fetched_at, page, pos, rec (a map)."""
-    usable = distinct_responses(feed).where(failure_reason(F.col("status"), F.col("body")).isNull())
-    return usable.select(
-        "symbol",
-        "fetched_at",
-        "page",
-        F.posexplode(records_of(F.col("body"), array_key)).alias("pos", "rec"),
+    """One row per record of every usable response: symbol, fetched_at, page, pos, rec (a map).
+
+    Responses that landed twice give their records twice; ``without_copies`` takes these out once the fields are read,
+    so that no body is shuffled.
+    """
+    return feed.where(F.coalesce(F.col("status") < 400, F.lit(True))).select(
+        "symbol", "fetched_at", "page", F.posexplode(records_of_one(F.col("body"), array_key)).alias("pos", "rec")
     )
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """Records, identified by symbol, fetched_at, page and pos, without those of responses that landed again."""
+    return records.distinct()
+
+
 def dividend_values(rec: Column) -> dict[str, Column]:
     """Converted fields of a dividend record, by output name."""
     date_text = value_of(rec, "date")
@@ -100,7 +106,7 @@ def dividend_fields(rec: Column) -> list[Column]:
 def read_dividend_feed(dividend_feed: DataFrame) -> DataFrame:
     """One row per ``historical`` record with its order, date key and cents."""
     recs = json_records(dividend_feed, "historical")
-    return recs.select("symbol", "fetched_at", "pos", *dividend_fields(F.col("rec")))
+    return without_copies(recs.select("symbol", "fetched_at", "page", "pos", *dividend_fields(F.col("rec")))).drop("page")
 
 
 def _defaulted(rec: Column, key: str, convert) -> Column:
@@ -129,7 +135,7 @@ def insider_fields(rec: Column) -> list[Column]:
 def read_insider_feed(insider_feed: DataFrame) -> DataFrame:
     """One row per ``data`` trade record; absent fields default to 0, explicit nulls stay null."""
     recs = json_records(insider_feed, "data")
-    return recs.select("symbol", "fetched_at", "pos", *insider_fields(F.col("rec")))
+    return without_copies(recs.select("symbol", "fetched_at", "page", "pos", *insider_fields(F.col("rec")))).drop("page")
 
 
 # ----- news ----------------------------------------------------------------------------------
