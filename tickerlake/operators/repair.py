@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,3 +85,35 @@ def without_rows(rows: DataFrame, name: str, removed: DataFrame) -> DataFrame:
     """The rows of a stored table that stay."""
     key = schemas.KEY_COLUMN[name]
     return rows.join(removed.where(F.col("table_name") == name).select(F.col("row_id").alias(key)), key, "left_anti").select(*rows.columns)
+
+
+_BLANKS = " \t\r\n"
+# Every table whose rows belong to a stock.
+FACTS = [name for name, schema in schemas.STORED.items() if name != "stocks" and "stock_id" in schema.names]
+
+
+def merged_stocks(stocks: DataFrame) -> DataFrame:
+    """Every stocks row with the row it is merged into and its corrected ticker.
+
+    Tickers are one company if they differ only in the case of a-z or in blanks and line breaks
+    at their ends; the lowest stock_id stays.
+    """
+    trimmed = F.btrim(F.col("ticker"), F.lit(_BLANKS))
+    rows = stocks.select("stock_id", "ticker", F.translate(trimmed, ascii_lowercase, ascii_uppercase).alias("new_ticker"))
+    kept = rows.groupBy("new_ticker").agg(F.min("stock_id").alias("kept_stock_id"))
+    return rows.join(kept, "new_ticker").select("stock_id", "ticker", "kept_stock_id", "new_ticker")
+
+
+def merge_changes(merged: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """The stocks rows that ``merged_stocks`` changes, with ``n_moved``, the facts that change their stock with them."""
+    counts = [rows.groupBy("stock_id").agg(F.count(F.lit(1)).alias("n")) for rows in facts.values()]
+    moved = reduce(DataFrame.unionByName, counts).groupBy("stock_id").agg(F.sum("n").alias("n"))
+    changed = merged.where("stock_id <> kept_stock_id or ticker <> new_ticker")
+    n_moved = F.when(F.col("stock_id") != F.col("kept_stock_id"), F.coalesce("n", F.lit(0))).otherwise(0)
+    return changed.join(moved, "stock_id", "left").select(*merged.columns, n_moved.cast("bigint").alias("n_moved"))
+
+
+def with_merged_stocks(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """All facts, those of merged stocks under the one that stays."""
+    moves = changes.where("stock_id <> kept_stock_id").select("stock_id", "kept_stock_id")
+    return facts.join(moves, "stock_id", "left").withColumn("stock_id", F.coalesce("kept_stock_id", "stock_id")).select(*facts.columns)

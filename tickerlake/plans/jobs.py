@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import analytics, approx, articles, loading, quality, repair, validation
+from tickerlake.operators import analytics, approx, articles, history, loading, quality, rebuild, repair, signals, validation
 from tickerlake.plans import daily, ingest, report
 from tickerlake.session import apply_job_conf, scratch_folder
 from tickerlake.sources import feeds
@@ -466,6 +466,24 @@ def monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     return articles.monthly_panel(*stored, _landed(spark, folder, "news_feed"))
 
 
+def signal_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each month's return, insider trades and news foretold the next month's return."""
+    return signals.signal_strength(monthly_panel(spark, folder))
+
+
+# ----- price histories side by side ---------------------------------------------------------------------
+def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_conf(spark)
+    return history.price_gaps(
+        _stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"), _landed(spark, folder, "price_feed")
+    )
+
+
+def correlated_tickers(spark: SparkSession, folder: str, k: int = 5, min_days: int = 60) -> DataFrame:
+    apply_job_conf(spark)
+    return history.correlated_tickers(_stored(spark, folder, "stocks"), _stored(spark, folder, "stock_prices"), k, min_days)
+
+
 # ----- corrections of stored tables --------------------------------------------------------------------
 def refresh_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Correct stored bars with the newest landed values; returns the bars that changed.
@@ -500,6 +518,56 @@ def repair_stored_tables(spark: SparkSession, folder: str, target: str | None =
     return removed
 
 
+def merge_tickers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge stocks whose tickers differ only in case or outer blanks; returns the stocks rows that change.
+
+    All six tables are written to ``target`` (a new scratch folder by default); the given ones stay as they are.
+    """
+    apply_job_conf(spark)
+    target = target or scratch_folder(spark, "merged")
+    tables = {name: _stored(spark, folder, name) for name in schemas.STORED}
+    merged = repair.merged_stocks(tables["stocks"])
+    listed = scratch_folder(spark, "merged-stocks")
+    repair.merge_changes(merged, {name: tables[name] for name in repair.FACTS}).write.parquet(listed)
+    changes = spark.read.parquet(listed)
+    for name in repair.FACTS:
+        repair.with_merged_stocks(tables[name], changes).write.parquet(table_path(target, name))
+    tables["news"].write.parquet(table_path(target, "news"))
+    merged.where("stock_id = kept_stock_id").select("stock_id", F.col("new_ticker").alias("ticker")).write.parquet(
+        table_path(target, "stocks")
+    )
+    return changes
+
+
+def rebuild_from_feeds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build all stored tables anew from everything that landed for watched tickers; one overview row per ticker.
+
+    ``target`` (a new scratch folder by default) gets the six tables, ``rejected_records`` and ``failed_payloads``.
+    """
+    apply_job_conf(spark)
+    target = target or scratch_folder(spark, "rebuilt")
+    inputs = ingest.LandedInputs.read(spark, folder)
+    watchlist = inputs.watchlist
+    dividend_feed, insider_feed, news_feed = (
+        feeds.watched(feed, watchlist) for feed in (inputs.dividend_feed, inputs.insider_feed, inputs.news_feed)
+    )
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(table_path(target, name))
+        return spark.read.schema(rows.schema).parquet(table_path(target, name))
+
+    stocks = write("stocks", rebuild.stocks(watchlist))
+    write("stock_prices", rebuild.stock_prices(stocks, inputs.price_feed))
+    write("dividends", rebuild.dividends(stocks, dividend_feed))
+    write("insider_transactions", rebuild.insider_transactions(stocks, insider_feed))
+    articles_found = rebuild.scored_news(stocks, watchlist, news_feed).checkpoint()
+    for name in ("news", "sentiments"):
+        write(name, articles_found.select(*schemas.STORED[name].names))
+    write("rejected_records", validation.feed_rejects(dividend_feed, insider_feed, feeds.news_pages(news_feed)))
+    write("failed_payloads", validation.failed_payloads(dividend_feed, insider_feed, news_feed))
+    return ticker_overview(spark, target)
+
+
 # ----- streams ---------------------------------------------------------------------------------------
 def _feed_stream(spark: SparkSession, folder: str, max_rows: int | None, *feeds: str) -> ordered.FeedStream:
     """A stream over the given feeds that has loaded everything landed in the folder."""
