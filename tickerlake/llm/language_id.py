@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.text import LOWER, Block, blocks, mix, with_kept
 
 SLOTS = 1 << 12
@@ -124,7 +125,7 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
         )
 
     schema = "languages array<string>, codes array<double>, center array<double>, weights array<double>, trust array<double>"
-    found = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(learn, schema).collect()
+    found = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(giving_back(learn), schema).collect()
     if not found:
         return None
     row, count = found[0], len(found[0].languages)
@@ -165,7 +166,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text", keep: tup
                 names=[*keep, "lang_pred", "score", "ambiguous"],
             )
 
-    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(apply, schema)
+    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(giving_back(apply), schema)
 
 
 def _has_letter(block: Block, i: int) -> bool:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.text import with_kept
 
 # Latin-1 letters and digits; a text with other characters is left to the tokenizer itself.
@@ -111,7 +112,7 @@ def pack(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = (), text:
                     names=[*keep, "start", "length", "ids", "doc_tokens"],
                 )
 
-    pieces = docs.select(*dict.fromkeys([*keep, text])).mapInArrow(cut, schema)
+    pieces = docs.select(*dict.fromkeys([*keep, text])).mapInArrow(giving_back(cut), schema)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.linking import components, map_groups, pair_blocks
 from tickerlake.llm.membership import is_noted, matching_rows, note
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.text import blocks, mix, word_hashes
 from tickerlake.session import checkpoint_root
 
@@ -137,7 +138,7 @@ def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     place, noted = note(needed, "id")
     placed = texts.select("id", "text", place.alias("place"))
-    sets = placed.mapInArrow(partial(_sets, noted), "id long, items array<long>").checkpoint()
+    sets = placed.mapInArrow(giving_back(partial(_sets, noted)), "id long, items array<long>").checkpoint()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -168,7 +169,7 @@ def _linked(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``component``, both null for sets without shingles; and enough links ``(a, b)`` between nodes to connect all components.
     """
     checkpoint_root(texts.sparkSession)
-    sets = texts.mapInArrow(_describe, "id long, size long, one long, two long, sketch binary, signatures array<long>").checkpoint()
+    sets = texts.mapInArrow(giving_back(_describe), "id long, size long, one long, two long, sketch binary, signatures array<long>").checkpoint()
     same = sets.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("node"))
     nodes = sets.join(same.select(F.col("node").alias("id")), "id", "left_semi")
     signed = nodes.select(F.col("id").alias("node"), F.explode("signatures").alias("signature"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.memory import giving_back
 from tickerlake.llm.text import blocks, mix, with_kept, word_hashes
 
 BITS = 22
@@ -73,7 +74,7 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
         yield pa.record_batch([pa.array(index[used]), pa.array(w[used])], names=["slot", "weight"])
 
     ordered = examples.select("text", "label", "position").repartition(1).sortWithinPartitions("position")
-    return ordered.mapInArrow(learn, "slot long, weight double")
+    return ordered.mapInArrow(giving_back(learn), "slot long, weight double")
 
 
 def score(docs: DataFrame, weights: list[tuple[int, float]], text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,7 +101,7 @@ def score(docs: DataFrame, weights: list[tuple[int, float]], text: str = "text",
             out = 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(out)], names=[*keep, "score"])
 
-    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(apply, schema)
+    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(giving_back(apply), schema)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[tuple[int, float]]:
