@@ -1,13 +1,16 @@
 """Faulty response bodies and numbers, made up for these tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from builders import FETCH, json_response
+from builders import FETCH, json_response, write_folder
 from tickerlake import schemas
 from tickerlake.functions import failure_reason, records_of, records_of_one, to_cents
 from tickerlake.functions.sentiment import article_sentiment
 from tickerlake.operators import validation
+from tickerlake.plans import jobs
 from tickerlake.sources import feeds
 
 
@@ -70,3 +73,21 @@ def test_responses_that_landed_again_count_once_and_are_not_shuffled(spark):
         assert {r.fetched_at for r in frame.collect()} == {FETCH}
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert "body" not in plan[: plan.index("Generate")]
+
+
+def test_latest_fetch_status(spark, tmp_path):
+    early = FETCH - dt.timedelta(days=1)
+    one, two = {"historical": [{"date": "2024-05-03"}]}, {"historical": [{}, {}]}
+    dividends = [
+        json_response("AAA", one, fetched_at=early), json_response("AAA", two), json_response("AAA", two),  # landed twice
+        json_response("BBB", two, fetched_at=early), json_response("BBB", two, status=500),
+        json_response("CCC", one, page=2),  # its first page never landed
+        json_response("DDD", {}), json_response("EEE", None), json_response("aaa", one),
+    ]
+    watched = ["AAA", "AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
+    folder = write_folder(spark, tmp_path / "t", watchlist=[(t, i) for i, t in enumerate(watched)], dividend_feed=dividends)
+    rows = jobs.latest_fetch_status(spark, folder).where("feed = 'dividends'").selectExpr(
+        "ticker", "date_diff(last_fetched_at, date'2024-12-31')", "failed", "n_records").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("AAA", 0, False, 2), ("BBB", 0, True, 0), ("CCC", 0, True, 0), ("DDD", 0, False, 0), ("EEE", 0, True, 0),
+        ("FFF", None, None, None)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import failure_reason, records_of
+from tickerlake.operators import loading
 from tickerlake.operators.ids import with_rank
 from tickerlake.sources import feeds
 
@@ -112,33 +113,23 @@ def latest_fetch_status(watchlist: DataFrame, named_feeds: dict[str, tuple[DataF
     """Per distinct watchlist ticker and JSON feed: last fetch time, whether its first page
     failed, and how many records that page holds."""
     tickers = watchlist.select("ticker").distinct()
+    first = F.col("page") == 1
     parts = []
     for name, (feed, array_key) in named_feeds.items():
-        watched = feed.join(tickers.withColumnRenamed("ticker", "symbol"), "symbol", "left_semi")
-        latest = watched.groupBy("symbol").agg(F.max("fetched_at").alias("last_fetched_at"))
-        first_page = (
-            feeds.latest_fetch(watched)
-            .where(F.col("page") == 1)
-            .dropDuplicates(["symbol", "fetched_at", "page"])
-            .select(
-                "symbol",
-                failure_reason(F.col("status"), F.col("body")).isNotNull().alias("failed"),
-                records_of(F.col("body"), array_key).alias("records"),
-            )
-            .select(
-                "symbol", "failed",
-                F.when(F.col("failed") | F.col("records").isNull(), F.lit(0))
-                .otherwise(F.size("records")).cast("int").alias("n_records"),
-            )
-        )
-        status = latest.join(first_page, "symbol", "left")
-        parts.append(
-            tickers.join(status.withColumnRenamed("symbol", "ticker"), "ticker", "left").select(
-                "ticker", F.lit(name).alias("feed"), "last_fetched_at",
-                F.when(F.col("last_fetched_at").isNotNull(), F.coalesce(F.col("failed"), F.lit(True))).alias("failed"),
-                F.when(F.col("last_fetched_at").isNotNull(), F.coalesce(F.col("n_records"), F.lit(0))).alias("n_records"),
-            )
+        usable = failure_reason(F.col("status"), F.col("body")).isNull()
+        # Bodies are read where they are scanned; what is grouped is small.
+        status = loading.batch_responses(feed, watchlist).select(
+            F.col("symbol").alias("ticker"), "fetched_at",
+            F.when(first, ~usable).alias("failed"),
+            F.when(first & usable, F.size(records_of(F.col("body"), array_key))).alias("n_records"),
+        ).groupBy("ticker").agg(
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.coalesce(F.max("failed"), F.lit(True)).alias("failed"),
+            F.greatest(F.max("n_records"), F.lit(0)).alias("n_records"),
         )
+        parts.append(tickers.join(status, "ticker", "left").select(
+            "ticker", F.lit(name).alias("feed"), "last_fetched_at", "failed", "n_records"
+        ))
     return reduce(DataFrame.unionByName, parts)
 
 
