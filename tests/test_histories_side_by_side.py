@@ -67,6 +67,16 @@ def test_correlated_tickers_equal_a_comparison_pair_by_pair(spark, tmp_path, mon
     assert jobs.correlated_tickers(spark, write_folder(spark, tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("groups", [1, 2])
+def test_groups_of_several_blocks(spark, tmp_path, monkeypatch, groups):
+    monkeypatch.setattr(history, "_GROUPS", groups)
+    test_correlated_tickers_equal_a_comparison_pair_by_pair(spark, tmp_path, monkeypatch, 2)
+
+
+def test_returns_are_sent_equally_often_for_more_tickers():
+    assert history._n_groups(5_000) == history._n_groups(300_000) == 16
+
+
 def test_signals_against_the_next_month(spark):
     columns = "ticker string, month int, monthly_return double, net_change bigint, n_articles bigint, avg_sentiment double"
     now = [("A", 202312, 0.1, 5, 1, 0.5), ("B", 202312, 0.2, 5, 2, None), ("C", 202312, 0.2 + 1e-12, 5, 3, 0.1), ("D", 202312, 0.3, 5, 9, 0.9)]

@@ -6,15 +6,20 @@ but not with the number of tickers or bars.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import bar_date_key
 from tickerlake.operators.analytics import with_ticker
 
-_BLOCK_TICKERS = 256
+_BLOCK_TICKERS = 256  # compared by one set of matrix products
+_GROUPS = 16
+_GROUP_TICKERS = 20_000  # at most, so that a task can hold two groups
 
 
 def trading_days(stock_prices: DataFrame) -> DataFrame:
@@ -67,29 +72,69 @@ def trading_day_returns(stocks: DataFrame, stock_prices: DataFrame) -> DataFrame
     )
 
 
-def _matrix(series: pd.DataFrame, width: int) -> np.ndarray:
+class _Block(NamedTuple):
+    """Some tickers' returns, and the best matches found for each so far (position, correlation, common days)."""
+
+    first: int
+    series: pa.Table
+    medians: np.ndarray
+    others: np.ndarray
+    correlations: np.ndarray
+    n_days: np.ndarray
+
+    def keep_best(self, first: int, found: np.ndarray, n_days: np.ndarray) -> None:
+        """Take over what beats the matches so far; of equal ones, those that came first stay."""
+        rows = np.flatnonzero((found > self.correlations[:, -1:]).any(axis=1))
+        if not len(rows):
+            return
+        new = np.where(np.isnan(found[rows]), -np.inf, found[rows])
+        others = np.broadcast_to(np.arange(first, first + new.shape[1]), new.shape)
+        columns = None
+        for best, more in ((self.correlations, new), (self.others, others), (self.n_days, n_days[rows])):
+            both = np.concatenate([best[rows], more], axis=1)
+            if columns is None:
+                columns = np.argsort(-both, axis=1, kind="stable")[:, :best.shape[1]]
+            best[rows] = np.take_along_axis(both, columns, axis=1)
+
+
+def _matrix(series: pa.Table, width: int) -> np.ndarray:
     """One row per ticker and one column per trading day, NaN where there is no return."""
     filled = np.full((len(series), width), np.nan)
-    for row, days, changes in zip(filled, series["days"], series["changes"]):
-        row[days] = changes
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+    filled[rows, pc.list_flatten(series["days"]).to_numpy()] = pc.list_flatten(series["changes"]).to_numpy()
     return filled
 
 
-def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(series: pa.Table, width: int, size: int, k: int) -> list[_Block]:
+    found = []
+    for first in range(0, len(series), size):
+        part = series.slice(first, size)
+        found.append(_Block(
+            first, part, np.nanmedian(_matrix(part, width), axis=1, keepdims=True), np.zeros((len(part), k), np.int64),
+            np.full((len(part), k), -np.inf), np.zeros((len(part), k), np.int64)))
+    return found
+
+
+def pairwise_correlations(
+    left: np.ndarray, right: np.ndarray, left_medians: np.ndarray, right_medians: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pearson's correlation of every row of ``left`` with every row of ``right``, and the days both have.
 
     It is NaN for pairs with fewer than ``min_days`` common days and where either side never changes on them.
     """
     has_l, has_r = ~np.isnan(left), ~np.isnan(right)
+    n = (has_l.astype(np.float32) @ has_r.astype(np.float32).T).astype(np.int64)
+    usable = n >= max(min_days, 2)
+    if not usable.any():
+        return np.full(n.shape, np.nan), n
     # Measured from each row's median, the sums below keep their digits, and constant rows are exactly zero.
-    x = np.where(has_l, left - np.nanmedian(left, axis=1, keepdims=True), 0.0)
-    y = np.where(has_r, right - np.nanmedian(right, axis=1, keepdims=True), 0.0)
+    x = np.where(has_l, left - left_medians, 0.0)
+    y = np.where(has_r, right - right_medians, 0.0)
     in_l, in_r = has_l.astype(float), has_r.astype(float)
-    n = in_l @ in_r.T
     sum_x, sum_y, square_x, square_y = x @ in_r.T, in_l @ y.T, (x * x) @ in_r.T, in_l @ (y * y).T
     days = np.maximum(n, 1)
     spread_x, spread_y = square_x - sum_x**2 / days, square_y - sum_y**2 / days
-    usable = (n >= max(min_days, 2)) & (square_x > 0) & (square_y > 0)
+    usable &= (square_x > 0) & (square_y > 0)
     # Where nearly all of a sum cancels, rounding could hide that a side is constant: look at the days themselves.
     unsure = usable & ((spread_x <= 1e-6 * square_x) | (spread_y <= 1e-6 * square_y))
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -102,50 +147,69 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray, min_days: int) ->
     return np.clip(found, -1, 1), n
 
 
-def _closest(names: np.ndarray, others: np.ndarray, found: np.ndarray, n_days: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` highest correlations of each row; ``others`` is sorted, so ties go by name."""
-    columns = np.argsort(-found, axis=1, kind="stable")[:, :k]
-    rows = np.repeat(np.arange(len(names)), columns.shape[1])
-    columns = columns.ravel()
-    best = pd.DataFrame({
-        "ticker": names[rows], "other_ticker": others[columns],
-        "correlation": found[rows, columns], "n_days": n_days[rows, columns].astype("int64"),
+def _compare(left: list[_Block], right: list[_Block], width: int, min_days: int) -> None:
+    """Find the best matches between two lists of blocks, or within one that is given twice."""
+    for i, a in enumerate(left):
+        returns = _matrix(a.series, width)
+        for b in right[i:] if left is right else right:
+            found, n_days = pairwise_correlations(returns, _matrix(b.series, width), a.medians, b.medians, min_days)
+            if a is b:
+                # Each pair is there twice; one value serves both sides, and none is a ticker's own.
+                found = np.where(np.tri(len(found), dtype=bool), found.T, found)
+                np.fill_diagonal(found, np.nan)
+            else:
+                b.keep_best(a.first, found.T, n_days.T)
+            a.keep_best(b.first, found, n_days)
+
+
+def _matches(blocks: list[_Block], names: pa.ChunkedArray, others: pa.ChunkedArray) -> pa.Table:
+    """The matches that the blocks hold, by name."""
+    correlations = np.concatenate([b.correlations for b in blocks])
+    rows, columns = np.nonzero(correlations > -np.inf)
+    return pa.table({
+        "ticker": names.take(pa.array(rows)), "other_ticker": others.take(pa.array(np.concatenate([b.others for b in blocks])[rows, columns])),
+        "correlation": correlations[rows, columns], "n_days": np.concatenate([b.n_days for b in blocks])[rows, columns],
     })
-    return best[best["correlation"].notna()]
+
+
+def _n_groups(n_tickers: int) -> int:
+    return max(1, min(_GROUPS, -(-n_tickers // _BLOCK_TICKERS)), -(-n_tickers // _GROUP_TICKERS))
 
 
 def correlated_tickers(stocks: DataFrame, stock_prices: DataFrame, k: int = 5, min_days: int = 60) -> DataFrame:
     """For each ticker, the ``k`` others whose daily returns correlate most with its own.
 
-    Every pair of tickers has to be compared. Tickers are dealt into blocks of some hundred, and
-    a task compares two blocks by matrix products, so what is shuffled is each ticker's returns
-    once per block, and what comes out is ``k`` rows per ticker and block, never all pairs.
+    Every pair of tickers has to be compared. Tickers are dealt into a few groups, and a task compares
+    two groups block by block with matrix products. So each ticker's returns are shuffled once per group, and what comes
+    out is ``k`` rows per ticker and group, never all pairs. There are more groups only where a
+    group would get too large for a task.
     """
-    blocks = -(-max(stocks.select("ticker").distinct().count(), 1) // _BLOCK_TICKERS)
+    groups, block = _n_groups(stocks.select("ticker").distinct().count()), _BLOCK_TICKERS
+    # With fewer returns than that, a ticker has no match.
     series = trading_day_returns(stocks, stock_prices).groupBy("ticker").agg(
         F.collect_list(F.struct("day_no", "change")).alias("line")
-    ).select(
+    ).where(F.size("line") >= max(min_days, 2)).select(
         "ticker", F.col("line.day_no").alias("days"), F.col("line.change").alias("changes"),
-        F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("ticker"), F.lit(groups)).cast("int").alias("own"),
     )
-    met = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "ticker", "days", "changes", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    met = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).select(
+        "ticker", "days", "changes", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
-    def compare(blocks_met: tuple[int, int], tickers: pd.DataFrame) -> pd.DataFrame:
-        low, high = blocks_met
-        tickers = tickers.sort_values("ticker")
-        width = max(int(days.max()) for days in tickers["days"]) + 1
-        a, b = tickers[tickers["block"] == low], tickers[tickers["block"] == high]
-        names_a, names_b = a["ticker"].to_numpy(), b["ticker"].to_numpy()
-        found, n_days = pairwise_correlations(_matrix(a, width), _matrix(b, width), min_days)
-        if low == high:
-            # Each pair is there twice; one value serves both sides, and none is a ticker's own.
-            found = np.where(np.tri(len(a), dtype=bool), found.T, found)
-            np.fill_diagonal(found, np.nan)
-            return _closest(names_a, names_a, found, n_days, k)
-        return pd.concat([_closest(names_a, names_b, found, n_days, k), _closest(names_b, names_a, found.T, n_days.T, k)])
-
-    best = met.groupBy("low", "high").applyInPandas(compare, "ticker string, other_ticker string, correlation double, n_days bigint")
+    def compare(groups_met: tuple[pa.Scalar, pa.Scalar], tickers: pa.Table) -> pa.Table:
+        width = pc.max(pc.list_flatten(tickers["days"])).as_py() + 1
+        tickers = tickers.sort_by("ticker")
+        sides = [tickers.filter(pc.equal(tickers["own"], g)) for g in dict.fromkeys(g.as_py() for g in groups_met)]
+        left, right = sides[0], sides[-1]
+        blocks = [_blocks(side, width, block, max(k, 1)) for side in sides]
+        _compare(blocks[0], blocks[-1], width, min_days)
+        found = [_matches(blocks[0], left["ticker"], right["ticker"])] if len(left) else []
+        if len(sides) > 1 and len(right):
+            found.append(_matches(blocks[1], right["ticker"], left["ticker"]))
+        return pa.concat_tables(found)
+
+    # Comparing takes long for few rows, so the pairs of groups are spread over more partitions than their size would give.
+    best = met.repartition(2 * groups**2, "low", "high").groupBy("low", "high").applyInArrow(
+        compare, "ticker string, other_ticker string, correlation double, n_days bigint")
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "other_ticker"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("ticker", "rank", "other_ticker", "correlation", "n_days")
