@@ -91,3 +91,16 @@ def test_latest_fetch_status(spark, tmp_path):
     assert sorted(tuple(r) for r in rows) == [
         ("AAA", 0, False, 2), ("BBB", 0, True, 0), ("CCC", 0, True, 0), ("DDD", 0, False, 0), ("EEE", 0, True, 0),
         ("FFF", None, None, None)]
+
+
+def test_latest_fetch_status_of_each_feed(spark, tmp_path):
+    """Fetches in any language count, and each feed has its own latest one."""
+    early = FETCH - dt.timedelta(days=1)
+    news = [json_response("AAA", {"data": [{}]}, language="en", fetched_at=early),
+            json_response("AAA", {"data": [{}, {}, {}]}, language="de"), json_response("AAA", {"data": [{}]}, page=2, language="de")]
+    folder = write_folder(spark, tmp_path / "t", watchlist=[("AAA", 1)], news_feed=news,
+                          insider_feed=[json_response("AAA", {"data": [{}, {}]}, fetched_at=early)])
+    rows = jobs.latest_fetch_status(spark, folder).selectExpr(
+        "feed", "date_diff(last_fetched_at, date'2024-12-31')", "failed", "n_records").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("dividends", None, None, None), ("insider", -1, False, 2), ("news", 0, False, 3)]
