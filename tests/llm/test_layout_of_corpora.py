@@ -1,6 +1,8 @@
 """Shards, token sequences, pieces, page texts and the whole pipeline, on small invented rows."""
 
+import itertools
 import os
+from time import process_time
 
 import numpy as np
 import pytest
@@ -56,6 +58,35 @@ def test_a_tokenizer_with_other_settings_gives_its_own_ids():
     assert np.frombuffer(encode(text), "<u4").tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
 
 
+@needs_files
+def test_new_words_are_encoded_faster_than_by_the_tokenizer_and_alike():
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = packing.Encoder(f.read())
+    # Made-up words; none occurs twice.
+    words = [" " + "".join(parts) for parts in itertools.product(("vel", "zôr", "qui"), "aeiou", "bdfgk", "aeiou", "lmnrs", "éioux")]
+    spent = {encode.encode: [], encode.words.__getitem__: []}
+    for _ in range(5):
+        encode.words.clear()
+        for way, times in spent.items():
+            began = process_time()
+            ids = [way(word) for word in words]
+            times.append(process_time() - began)
+            assert b"".join(ids) == encode.encode("".join(words))
+    whole, quick = (min(times) for times in spent.values())
+    assert quick < 0.8 * whole
+
+
+@needs_files
+def test_added_words_of_a_tokenizer_are_found_across_spaces():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    tokenizer.add_tokens(["new york"])
+    text = "a new york morning"
+    ids = np.frombuffer(packing.Encoder(tokenizer.to_str())(text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @needs_files
 def test_sequences_lie_in_folders_of_equal_length(spark, docs, tmp_path):
     pieces = packing.pack(docs, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), keep=("doc_id",)).checkpoint()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,22 @@ _SPLIT = re.compile(
     rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
 _REMEMBERED = 400_000
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: its own in Latin-1 if visible, else one from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in seen else next(others)) for b in range(256))
+
+
+_LETTER_OF_BYTE = _byte_letters()
 # The settings that split texts in this way.
 _SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
 class _Words(dict):
-    """Token ids of split words as little-endian bytes, made by the tokenizer on first use."""
+    """Token ids of split words as little-endian bytes, made on first use."""
 
     def __init__(self, encode):
         self.encode = encode
@@ -51,7 +62,8 @@ class _Words(dict):
 class Encoder:
     """A tokenizer's ids of whole texts.
 
-    If it is a byte-level BPE with the usual splitting, words met before are looked up instead of encoded again.
+    If it is a byte-level BPE with the usual splitting, words met before are looked up, and new ones go straight to its
+    merges: splitting them again and tracking where each token lies in the text takes the tokenizer longer than merging.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,10 +72,14 @@ class Encoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self.words = _Words(self.encode)
+        merge = tokenizer.model.tokenize
+        self.words = _Words(lambda word: np.array(
+            [token.id for token in merge(charmap_decode(word.encode(), "strict", _LETTER_OF_BYTE)[0])], "<u4").tobytes())
         settings = json.loads(tokenizer_json)
         usual = settings["normalizer"] is None and settings["post_processor"] is None and settings["model"]["type"] == "BPE"
-        self.by_word = usual and _SPLITTER.items() <= (settings["pre_tokenizer"] or {}).items()
+        whole = settings.get("truncation") is None and settings.get("padding") is None
+        plain = all(token["special"] for token in settings.get("added_tokens", ()))
+        self.by_word = usual and whole and plain and _SPLITTER.items() <= (settings["pre_tokenizer"] or {}).items()
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word or _BEYOND.search(text):
