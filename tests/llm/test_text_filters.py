@@ -1,5 +1,8 @@
 """Toxicity, language, personal data: invented texts, with the odd rows that real tables have."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from tickerlake.llm import language_id, personal_data, toxicity
@@ -53,6 +56,19 @@ def test_repeated_rows_do_not_change_what_is_learned(spark, labelled):
     assert once.languages == twice.languages and abs(once.weights - twice.weights).max() < 1e-6
 
 
+def test_the_solution_of_many_examples_needs_little_more_memory_than_they_take():
+    rows = np.random.default_rng(3).normal(size=(1500, 400))
+    rows[:700] = rows[0]  # many copies of one text
+    matrix = (rows @ rows.T / 400 + 0.3 * np.eye(1500)).astype(np.float32)
+    inverse = np.linalg.inv(matrix.astype(np.float64))
+    tracemalloc.start()
+    language_id.invert_root(matrix)
+    extra = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert extra < matrix.nbytes
+    assert np.abs(matrix.T @ matrix - inverse).max() < 1e-3
+
+
 def test_codewords_differ_in_many_bits():
     codes = language_id.codewords(12)
     assert min((a != b).sum() for i, a in enumerate(codes) for b in codes[:i]) >= 8

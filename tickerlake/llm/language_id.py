@@ -21,7 +21,7 @@ from tickerlake.llm.text import LOWER, Block, blocks, mix, with_kept
 
 SLOTS = 1 << 12
 UNKNOWN = "und"
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 128
 _BYTES = np.arange(256)
 # Bytes of ASCII letters and of all letters beyond ASCII.
 _LETTER = ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
@@ -74,6 +74,24 @@ def ngram_profile(block: Block) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def invert_root(matrix: np.ndarray, step: int = 256) -> None:
+    """Replace a symmetric positive definite matrix by the inverse of its Cholesky factor.
+
+    It is done in place, a few rows or columns at a time, where NumPy's own functions hold several copies of the matrix.
+    """
+    cuts = range(0, len(matrix), step)
+    for at in cuts:
+        now, below = slice(at, at + step), slice(at + step, None)
+        matrix[at:, now] -= matrix[at:, :at] @ matrix[now, :at].T
+        matrix[now, now] = np.linalg.cholesky(matrix[now, now])
+        matrix[below, now] = np.linalg.solve(matrix[now, now], matrix[below, now].T).T
+        matrix[now, below] = 0
+    for at in cuts:
+        now = slice(at, at + step)
+        matrix[now, :at] = -np.linalg.solve(matrix[now, now], matrix[now, :at] @ matrix[:at, :at])
+        matrix[now, now] = np.linalg.inv(matrix[now, now])
+
+
 def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model | None:
     """Learn from at most ``max_examples`` rows of ``docs(doc_id, text, lang)``.
 
@@ -95,16 +113,17 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
     )
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, parts = [], []
+        names, x = [], np.empty((max_examples, SLOTS), np.float32)
         for batch in batches:
+            for block in blocks(batch.column("text"), _BLOCK_ROWS):
+                profile = ngram_profile(block)
+                x[len(names) + block.first :][: len(profile)] = profile
             names += batch.column("label").to_pylist()
-            parts += [ngram_profile(b) for b in blocks(batch.column("text"), _BLOCK_ROWS)]
         if not names:
             return
         languages = sorted(set(names))
         codes = codewords(len(languages))
-        x = np.concatenate(parts)
-        del parts  # as large as x
+        x = x[: len(names)]
         center = x.mean(axis=0)
         x -= center
         target = codes[np.searchsorted(languages, names)].astype(np.float32)
@@ -112,11 +131,10 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
         # the kernel well conditioned, so single precision is enough and halves the memory.
         kernel = x @ x.T
         kernel[np.diag_indices_from(kernel)] += ridge
-        inverse = np.linalg.inv(kernel)
-        del kernel
-        dual = inverse @ target
+        invert_root(kernel)
+        dual = kernel.T @ (kernel @ target)
         # Errors of each example when it is left out, from the same solution.
-        right = np.sign(target - dual / np.diag(inverse)[:, None]) == target
+        right = np.sign(target - dual / np.einsum("ij,ij->j", kernel, kernel)[:, None]) == target
         trust = np.clip(right.mean(axis=0) * 2 - 1, 0.01, 1)
         packed = [languages, codes.ravel(), center, (x.T @ dual).ravel(), trust]
         yield pa.record_batch(

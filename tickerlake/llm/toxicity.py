@@ -68,7 +68,8 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
                 slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
                 n[index] = ni + slope * slope
                 z[index] = zi + slope - (np.sqrt(ni + slope * slope) - np.sqrt(ni)) / alpha * w
-        index = np.append(np.arange(1 << BITS), _BIAS)
+        del seen
+        index = np.append(np.flatnonzero(z[:-1]), _BIAS)  # all others have weight 0
         w = weights(z[index], n[index], index)
         used = (w != 0) | (index < 0)
         yield pa.record_batch([pa.array(index[used]), pa.array(w[used])], names=["slot", "weight"])
@@ -79,17 +80,16 @@ def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) ->
 
 def score(docs: DataFrame, weights: list[tuple[int, float]], text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` and a ``score`` from 0 to 1 for every row; null and empty texts get the bias alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    # Arrays take a tenth of the tuples' memory in every worker.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.array([slot for slot, _ in weights], np.int64), np.array([weight for _, weight in weights], np.float64)))
     keep, schema = with_kept(docs, keep, "score double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, weight = shared.value
         table = np.zeros(1 << BITS, np.float64)
-        bias = 0.0
-        for slot, weight in shared.value:
-            if slot == _BIAS:
-                bias = weight
-            else:
-                table[slot] = weight
+        table[slot[slot != _BIAS]] = weight[slot != _BIAS]
+        bias = weight[slot == _BIAS].sum()
         for batch in batches:
             sums = np.full(batch.num_rows, bias)
             for block in blocks(batch.column(text)):
