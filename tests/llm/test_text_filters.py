@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerlake.llm import language_id, personal_data, toxicity
@@ -36,6 +37,18 @@ def test_toxicity_of_odd_rows_and_without_labels(spark, labelled):
     assert toxicity.score(odd.limit(0), []).count() == 0
 
 
+def test_toxicity_is_learned_in_little_more_memory_than_the_model_takes():
+    # Made-up words, nearly all of them different, so that most features have a weight to learn.
+    texts = [" ".join(f"w{i * 700 + k}" for k in range(700)) for i in range(2000)]
+    batches = [pa.record_batch([pa.array(texts[at : at + 100]), pa.array([0.0, 1.0] * 50)], names=["text", "label"]) for at in range(0, 2000, 100)]
+    tracemalloc.start()
+    learned = sum(batch.num_rows for batch in toxicity.learn(iter(batches), l1=0.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert learned > 1_000_000
+    assert peak < 1.5 * 2 * 8 * (1 << toxicity.BITS)
+
+
 def test_language_of_rows_that_were_not_learned(spark):
     words = {"aa": "kala mena tuli", "bb": "strun glock wirft", "cc": "ço são não"}
     rows = [(i, f"{words[c]} {words[c][i % 5:]} " * (1 + i % 4), c) for i, c in enumerate(list(words) * 40)]

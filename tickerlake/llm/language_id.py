@@ -8,6 +8,7 @@ best languages are nearly as good is flagged as ambiguous.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -113,7 +114,8 @@ def fit(docs: DataFrame, max_examples: int = 4000, ridge: float = 0.3) -> Model
     )
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, x = [], np.empty((max_examples, SLOTS), np.float32)
+        # Mapped to a file, the profiles leave the memory to the kernel, which is as large.
+        names, x = [], np.asarray(np.memmap(tempfile.TemporaryFile(), np.float32, "w+", shape=(max_examples, SLOTS)))
         for batch in batches:
             for block in blocks(batch.column("text"), _BLOCK_ROWS):
                 profile = ngram_profile(block)

@@ -7,7 +7,10 @@ that is broadcast to score any number of texts.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
+from functools import partial
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from tickerlake.llm.text import blocks, mix, with_kept, word_hashes
 
 BITS = 22
 _BIAS = -1
+_STEP = 1 << 18
 
 
 def features(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,70 +38,83 @@ def features(words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return slots, np.concatenate(owners)
 
 
-def train(examples: DataFrame, alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) -> DataFrame:
-    """Weights ``(slot, weight)`` learned from ``(text, label)`` rows, label 0 or 1.
+def _store_features(batches: Iterator[pa.RecordBatch], file: IO[bytes]) -> Iterator[tuple[int, float]]:
+    """Write the distinct features of every text one after another; for each, the bytes written and its label."""
+    for batch in batches:
+        labels = batch.column("label").to_numpy(zero_copy_only=False)
+        for block in blocks(batch.column("text")):
+            slots, owner = features(*word_hashes(block))
+            order = np.argsort(owner, kind="stable")
+            cut = np.searchsorted(owner[order], np.arange(len(block.offsets)))
+            for i in range(len(block.offsets) - 1):
+                own = np.unique(slots[order[cut[i] : cut[i + 1]]]).astype(np.int32)
+                yield file.write(own.tobytes()), float(labels[block.first + i])
 
-    The rows are learned one after another in one task: pass a sample of bounded size, in
-    a column ``position`` that fixes their order. Slot -1 is the bias. Without rows there are no weights.
+
+def learn(batches: Iterator[pa.RecordBatch], alpha=2.0, beta=1.0, l1=3.0, l2=0.1, epochs=2) -> Iterator[pa.RecordBatch]:
+    """Weights ``(slot, weight)`` from batches of ``(text, label)``, learned in their order.
+
+    Each epoch reads the texts' features from a file, as in memory they would take more than the model.
     """
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[tuple[np.ndarray, float]] = []
-        for batch in batches:
-            labels = batch.column("label").to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column("text")):
-                slots, owner = features(*word_hashes(block))
-                order = np.argsort(owner, kind="stable")
-                cut = np.searchsorted(owner[order], np.arange(len(block.offsets)))
-                for i in range(len(block.offsets) - 1):
-                    own = np.unique(slots[order[cut[i] : cut[i + 1]]]).astype(np.int32)
-                    seen.append((own, float(labels[block.first + i])))
+    def weights(zi, ni, index):
+        shrunk = np.where(index < 0, zi, np.sign(zi) * np.maximum(np.abs(zi) - l1, 0))
+        return -shrunk / ((beta + np.sqrt(ni)) / alpha + l2)
+
+    with tempfile.TemporaryFile() as stored:
+        seen = list(_store_features(batches, stored))
         if not seen:
             return
         z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-
-        def weights(zi, ni, index):
-            shrunk = np.where(index < 0, zi, np.sign(zi) * np.maximum(np.abs(zi) - l1, 0))
-            return -shrunk / ((beta + np.sqrt(ni)) / alpha + l2)
-
         for _ in range(epochs):
-            for own, label in seen:
-                index = np.append(own, _BIAS)
+            stored.seek(0)
+            for size, label in seen:
+                index = np.append(np.frombuffer(stored.read(size), np.int32), _BIAS)
                 zi, ni = z[index], n[index]
                 w = weights(zi, ni, index)
                 slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
                 n[index] = ni + slope * slope
                 z[index] = zi + slope - (np.sqrt(ni + slope * slope) - np.sqrt(ni)) / alpha * w
-        del seen
-        index = np.append(np.flatnonzero(z[:-1]), _BIAS)  # all others have weight 0
+    for at in range(0, 1 << BITS, _STEP):
+        index = at + np.flatnonzero(z[at : at + _STEP])  # all others have weight 0
         w = weights(z[index], n[index], index)
-        used = (w != 0) | (index < 0)
-        yield pa.record_batch([pa.array(index[used]), pa.array(w[used])], names=["slot", "weight"])
+        yield pa.record_batch([pa.array(index[w != 0]), pa.array(w[w != 0])], names=["slot", "weight"])
+    bias = np.array([_BIAS])
+    yield pa.record_batch([pa.array(bias), pa.array(weights(z[bias], n[bias], bias))], names=["slot", "weight"])
+
+
+def train(examples: DataFrame, **settings: float) -> DataFrame:
+    """Weights ``(slot, weight)`` learned from ``(text, label)`` rows, label 0 or 1, with the settings of ``learn``.
 
+    The rows are learned one after another in one task: pass a sample of bounded size, in
+    a column ``position`` that fixes their order. Slot -1 is the bias. Without rows there are no weights.
+    """
     ordered = examples.select("text", "label", "position").repartition(1).sortWithinPartitions("position")
-    return ordered.mapInArrow(giving_back(learn), "slot long, weight double")
+    return ordered.mapInArrow(giving_back(partial(learn, **settings)), "slot long, weight double")
 
 
 def score(docs: DataFrame, weights: list[tuple[int, float]], text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` and a ``score`` from 0 to 1 for every row; null and empty texts get the bias alone."""
     # Arrays take a tenth of the tuples' memory in every worker.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (np.array([slot for slot, _ in weights], np.int64), np.array([weight for _, weight in weights], np.float64)))
+    table = np.array(sorted(weights), np.dtype([("slot", np.int64), ("weight", np.float64)]))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
     keep, schema = with_kept(docs, keep, "score double")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot, weight = shared.value
-        table = np.zeros(1 << BITS, np.float64)
-        table[slot[slot != _BIAS]] = weight[slot != _BIAS]
-        bias = weight[slot == _BIAS].sum()
+        bias = shared.value["weight"][shared.value["slot"] == _BIAS].sum()
+        used = shared.value[(shared.value["slot"] != _BIAS) & (shared.value["weight"] != 0)]
+        slot, weight = used["slot"].copy(), used["weight"].copy()
+        # Most features have no weight, which one byte for each tells.
+        weighted = np.zeros(1 << BITS, bool)
+        weighted[slot] = True
         for batch in batches:
             sums = np.full(batch.num_rows, bias)
             for block in blocks(batch.column(text)):
                 slots, owner = features(*word_hashes(block))
-                hit = table[slots] != 0
+                hit = weighted[slots]
                 # A feature counts once for a text, however often it occurs there.
                 once = np.unique(owner[hit] << BITS | slots[hit])
-                np.add.at(sums, block.first + (once >> BITS), table[once & ((1 << BITS) - 1)])
+                np.add.at(sums, block.first + (once >> BITS), weight[np.searchsorted(slot, once & ((1 << BITS) - 1))])
             out = 1 / (1 + np.exp(-np.clip(sums, -35, 35)))
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(out)], names=[*keep, "score"])
 
